@@ -11,9 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludex.operators.indexing import dense_index
 from ludex.operators.topk import top_k_per_group
 from ludex.plans import catalog, ratings as rt
 from ludex.session import new_run_dir
@@ -243,3 +244,87 @@ def game_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        f"{run.out_dir}/personal_recommendations")
     popular = catalog.popular_games_job(spark, tables_dir, run.out_dir)
     return game_feed(store.searches, personal, popular)
+
+
+# Implicit feedback from playtime.
+
+def library_preferences(play: DataFrame) -> DataFrame:
+    """One value per (user, game): the largest non-negative playtime of its rows."""
+    return (play.where(F.col("playtime_forever") >= 0)
+            .groupBy("user_id", "game_id").agg(F.max("playtime_forever").alias("minutes")))
+
+
+def playtime_recommendations(play: DataFrame, k: int = TOP_K, seed: int = MODEL_SEED,
+                             rank: int = RANK, max_iter: int = 10, reg_param: float = 1.0) -> DataFrame:
+    """Top k games per user outside the user's library, from an implicit-feedback
+    factorisation with confidence 1 + ln(1 + minutes played)."""
+    prefs = library_preferences(play)
+    users = dense_index(prefs, "user_id", "user_idx")
+    games = rt.game_index(prefs)
+    train = (prefs.join(users, "user_id").join(games, "game_id")
+             .select("user_idx", "game_idx", F.log1p(F.col("minutes").cast("double")).alias("rating")))
+    blocks = _blocks(play.sparkSession)
+    model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=True,
+                alpha=1.0, userCol="user_idx", itemCol="game_idx", ratingCol="rating",
+                coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks).fit(train)
+    library = (play.select("user_id", "game_id").distinct()
+               .join(users, "user_id").join(games, "game_id").select("user_idx", "game_idx"))
+    unseen = top_unseen(model, library, k)
+    named = unseen.join(users, "user_idx").join(games, "game_idx")
+    ranked = top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
+    return ranked.select("user_id", F.col("rank").cast("int"), "game_id", F.col("score").cast("float"))
+
+
+def playtime_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return playtime_recommendations(Store(spark, tables_dir).play)
+
+
+# Hybrid: collaborative and content scores blended per user.
+
+def content_scores(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sum over the user's rated games h of rating x similarity(h, g), for
+    games g the user has not rated."""
+    rated = ratings.select("user_id", F.col("game_id").alias("seed_id"), "rating")
+    scored = (rated.join(pairs, "seed_id")
+              .groupBy("user_id", "game_id").agg(F.sum(F.col("rating") * F.col("score")).alias("content")))
+    return scored.join(ratings.select("user_id", "game_id"), ["user_id", "game_id"], "left_anti")
+
+
+def _scale_per_user(df: DataFrame, col: str) -> DataFrame:
+    w = Window.partitionBy("user_id")
+    lo, hi = F.min(col).over(w), F.max(col).over(w)
+    return df.withColumn(col, F.when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
+
+
+def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K, alpha: float = 0.5,
+                           collab_pool: int = 5 * TOP_K) -> DataFrame:
+    """Per rated user, the k unrated games with the best blend of the two scores.
+
+    Collaborative candidates are the model's ``collab_pool`` best unrated
+    games; content candidates are the unrated games with a positive content
+    score.  Each score is min-max scaled per user over its own candidates
+    (a constant set scales to 0), a game missing from one kind counts 0 there,
+    and blend = alpha x collaborative + (1 - alpha) x content.
+    """
+    seen = run.ratings.join(run.users, "user_id").join(run.games, "game_id").select(
+        "user_idx", "game_idx")
+    collab = (top_unseen(run.model, seen, collab_pool)
+              .join(run.users, "user_idx").join(run.games, "game_idx")
+              .select("user_id", "game_id", F.col("score").cast("double").alias("collab")))
+    content = content_scores(run.ratings, pairs)
+    both = (_scale_per_user(collab, "collab")
+            .join(_scale_per_user(content, "content"), ["user_id", "game_id"], "full")
+            .fillna(0.0, ["collab", "content"]))
+    blended = both.select("user_id", "game_id",
+                          (alpha * F.col("collab") + (1 - alpha) * F.col("content")).alias("blend"))
+    rated_users = run.ratings.select("user_id").distinct()
+    ranked = top_k_per_group(blended.join(rated_users, "user_id", "left_semi"), ["user_id"],
+                             [F.col("blend").desc(), F.col("game_id").asc()], k)
+    return ranked.select("user_id", F.col("rank").cast("int"), "game_id", "blend")
+
+
+def hybrid_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ludex.plans.content import ContentModel
+    run = train_rating_model(spark, tables_dir)
+    pairs = ContentModel.from_store(spark, tables_dir).pairs()
+    return hybrid_recommendations(run, pairs)

@@ -87,3 +87,34 @@ def test_game_feed_gives_everyone_a_list(spark):
         ("a", 1, "g1", "personal"), ("a", 2, "g2", "personal"),
         ("b", 1, "p1", "popular"), ("b", 2, "p2", "popular"), ("b", 3, "p3", "popular"),
         (None, 1, "p1", "popular"), (None, 2, "p2", "popular"), (None, 3, "p3", "popular")]
+
+
+def test_playtime_model_recovers_groups(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for u in range(200):
+        for g in range(60):
+            same = (u < 100) == (g < 30)
+            x = rng.random()
+            if (same and x < 1 / 3) or (not same and x < 1 / 9):
+                rows.append((f"u{u:03d}", f"{1000 + g}", 600 + (u * g) % 500 if same else 5, 0))
+    play = spark.createDataFrame(rows, "user_id string, game_id string, playtime_forever bigint, "
+                                       "playtime_2week bigint")
+    recs = cf.playtime_recommendations(play).toPandas()
+    owned = set((u, g) for u, g, _, _ in rows)
+    assert not any((u, g) in owned for u, g in zip(recs.user_id, recs.game_id))
+    own = recs.apply(lambda r: (r.user_id < "u100") == (int(r.game_id) < 1030), axis=1)
+    assert own.mean() > 0.7
+
+
+def test_hybrid_lists_unrated_games_only(spark, run, sf001):
+    from ludex.plans.content import ContentModel
+    pairs = ContentModel.from_store(spark, sf001).pairs()
+    hy = cf.hybrid_recommendations(run, pairs).toPandas()
+    rated = run.ratings.toPandas()
+    pairs_seen = set(zip(rated.user_id, rated.game_id))
+    assert not any((u, g) in pairs_seen for u, g in zip(hy.user_id, hy.game_id))
+    assert hy.groupby("user_id")["rank"].max().max() <= 10
+    assert hy.blend.between(0, 1).all()
+    assert set(hy.user_id) <= set(rated.user_id)
