@@ -52,19 +52,20 @@ def signal_ranges(signals: DataFrame) -> DataFrame:
 def row_ratings(signals: DataFrame) -> DataFrame:
     """Adds ``row_rating``: the sum of the present min-max scaled signals.
 
-    The global minimum and maximum are scalar subqueries: Spark computes each
-    range once (merged into one aggregate) and uses it as a constant.
+    The twelve bounds come from one aggregation pass (partial min/max per
+    task, one row at the end) and enter the row expression as constants.
     """
     extremes = signals.agg(*[f(s).alias(f"{s}__{f.__name__}")
-                             for s in SIGNALS for f in (F.min, F.max)])
+                             for s in SIGNALS for f in (F.min, F.max)]).first()
     scaled = []
     for s in SIGNALS:
-        lo = extremes.select(f"{s}__min").scalar()
-        hi = extremes.select(f"{s}__max").scalar()
-        part = F.when(hi > lo, (F.col(s) - lo) / (hi - lo))
+        lo, hi = extremes[f"{s}__min"], extremes[f"{s}__max"]
+        if lo is None or hi is None or not hi > lo:
+            continue
+        part = (F.col(s) - F.lit(lo)) / F.lit(hi - lo)
         scaled.append(F.coalesce(part, F.lit(0.0)))
-    total = scaled[0]
-    for part in scaled[1:]:
+    total = F.lit(0.0)
+    for part in scaled:
         total = total + part
     return signals.withColumn("row_rating", total)
 

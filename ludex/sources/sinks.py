@@ -79,3 +79,32 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def swap_pointer(spark: SparkSession, pointers_dir: str, name: str, target: str) -> None:
+    """Make ``target`` current by adding a pointer file named ``name``.
+
+    The pointer is written under a temporary name and renamed into place, so
+    it appears whole; the current target is the one named by the pointer
+    with the greatest name (see ``current_pointer``).  Old pointers are left
+    as a history.
+    """
+    path = f"{pointers_dir.rstrip('/')}/{name}"
+    staging = f"{pointers_dir.rstrip('/')}/_{name}.tmp"
+    write_marker(spark, staging, target)
+    fs, src = _fs_path(spark, staging)
+    _, dst = _fs_path(spark, path)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not add pointer {path}")
+
+
+def current_pointer(spark: SparkSession, pointers_dir: str) -> str | None:
+    """The target named by the latest pointer in ``pointers_dir``."""
+    fs, hpath = _fs_path(spark, pointers_dir)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                   if s.isFile() and not s.getPath().getName().startswith("_"))
+    if not names:
+        return None
+    return read_marker(spark, f"{pointers_dir.rstrip('/')}/{names[-1]}")

@@ -64,3 +64,19 @@ def test_hot_terms_are_split_without_changing_scores(spark):
     plain = pairs_sharing_key(df, "term", "game_id", ["weight"], pairs_per_task=10 ** 9)
     assert split.count() == plain.count() == 120 * 119 // 2 + 1
     assert split.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_neighbours_keep_exact_scores_and_recall(spark, request, folder):
+    m = content.ContentModel.from_store(spark, request.getfixturevalue(folder))
+    exact = m.similar().toPandas()
+    approx = content.approx_similar_games(m).toPandas()
+    pairs = m.pairs().toPandas().set_index(["seed_id", "game_id"])["score"]
+    for r in approx.itertuples():
+        assert abs(pairs[(r.seed_id, r.game_id)] - r.score) <= 1e-9
+    assert approx.groupby("seed_id").size().max() <= 10
+    recall = []
+    for seed, grp in exact.groupby("seed_id"):
+        got = set(approx[approx.seed_id == seed].game_id)
+        recall.append(len(got & set(grp.game_id)) / len(grp))
+    assert sum(recall) / len(recall) >= 0.9
