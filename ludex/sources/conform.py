@@ -196,7 +196,9 @@ def conform_bundles(bundles: DataFrame) -> Conformed:
 
 def conform_bundle_game(bundle_game: DataFrame, games: DataFrame) -> Conformed:
     """Membership rows whose game is in the conformed catalogue; bundles are not checked."""
-    rows = _flag_known(bundle_game.distinct(), games, "game_id", "_game_ok")
+    # Every raw row is checked (an invalid row repeated is quarantined each
+    # time); the valid pairs are kept once.
+    rows = _flag_known(bundle_game, games, "game_id", "_game_ok")
     rules = [
         ("bundle_id_missing", _missing("bundle_id")),
         ("bundle_id_length", _too_long("bundle_id", 15)),
@@ -205,7 +207,7 @@ def conform_bundle_game(bundle_game: DataFrame, games: DataFrame) -> Conformed:
         ("game_id_unknown", F.col("_game_ok").isNull()),
     ]
     part = _split(rows.withColumn("rule", first_failure(rules)).select(*bundle_game.columns, "rule"))
-    return Conformed(part.valid.select("bundle_id", "game_id"), part.quarantine)
+    return Conformed(part.valid.select("bundle_id", "game_id").distinct(), part.quarantine)
 
 
 ATTRIBUTE_LIMITS = {"tags": ("tag", "tag_name", 50), "genres": ("genre", "genre_name", 50),
@@ -215,7 +217,7 @@ ATTRIBUTE_LIMITS = {"tags": ("tag", "tag_name", 50), "genres": ("genre", "genre_
 
 def conform_attribute(table: str, rows: DataFrame, games: DataFrame) -> Conformed:
     kind, name, limit = ATTRIBUTE_LIMITS[table]
-    flagged = _flag_known(rows.distinct(), games, "game_id", "_game_ok")
+    flagged = _flag_known(rows, games, "game_id", "_game_ok")
     rules = [
         ("game_id_missing", _missing("game_id")),
         ("game_id_unknown", F.col("_game_ok").isNull()),
@@ -223,7 +225,7 @@ def conform_attribute(table: str, rows: DataFrame, games: DataFrame) -> Conforme
         (f"{name}_length", _too_long(name, limit)),
     ]
     part = _split(flagged.withColumn("rule", first_failure(rules)).select(*rows.columns, "rule"))
-    return Conformed(part.valid.select("game_id", name), part.quarantine)
+    return Conformed(part.valid.select("game_id", name).distinct(), part.quarantine)
 
 
 def attributes_long(conformed: dict[str, DataFrame]) -> DataFrame:

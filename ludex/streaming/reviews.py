@@ -12,8 +12,8 @@ from ludex.session import new_run_dir
 from ludex.sources.conform import conform_reviews
 from ludex.sources.sinks import publish
 from ludex.sources.store import RAW_SCHEMAS, Store, table_path
-from ludex.streaming.runner import (batch_dir, latest_batch, read_batches, read_stream,
-                                    run_until_caught_up)
+from ludex.streaming.runner import (batch_dir, latest_batch, latest_values, read_batches,
+                                    read_stream, run_until_caught_up)
 
 LATE_AFTER_DAYS = 30
 SECONDS_PER_HOUR = 3600
@@ -49,25 +49,30 @@ def ingest_reviews(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/reviews", CONFORMED_REVIEWS)
 
 
+def _write_changes(out_root: str):
+    """A batch handler that publishes the changed keys under the batch id."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                batch_dir(out_root, batch_id))
+    return handle
+
+
 def review_counts_daily(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """On-time, late and recommending rows per game and posting day.
 
-    A running aggregation whose state Spark keeps in the checkpoint; each
-    batch writes the complete table as a new version.  Late rows are counted,
-    never dropped, so no watermark is set.
+    A running aggregation whose state Spark keeps in the checkpoint; in update
+    mode each batch writes only the (game, day) rows it changed.  Late rows
+    are counted, never dropped, so no watermark is set.
     """
     stream = read_stream(spark, source, "reviews").where(F.col("game_id").isNotNull())
     late = is_late(F.col("posted_time"), F.col("logged_at"))
     counts = stream.groupBy("game_id", F.col("posted_time").alias("day")).agg(
         F.count(F.when(~late, 1)).alias("on_time"), F.count(F.when(late, 1)).alias("late"),
         F.count(F.when(F.col("recommend"), 1)).alias("recommended"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, batch_dir(f"{out_dir}/counts", batch_id))
-
-    run_until_caught_up(counts, handle, f"{out_dir}/_checkpoint", "complete")
-    return _latest(spark, f"{out_dir}/counts",
-                   "game_id string, day date, on_time bigint, late bigint, recommended bigint")
+    run_until_caught_up(counts, _write_changes(f"{out_dir}/counts"), f"{out_dir}/_checkpoint",
+                        "update")
+    deltas = read_batches(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
+    return latest_values(deltas, ["game_id", "day"])
 
 
 def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5) -> DataFrame:
@@ -75,15 +80,12 @@ def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5) -
     stream = read_stream(spark, source, "reviews").where(F.col("game_id").isNotNull())
     counts = stream.groupBy(utc_hour(F.col("logged_at")).alias("hour"), "game_id").agg(
         F.count("*").alias("reviews"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        top = top_k_per_group(batch, ["hour"], [F.col("reviews").desc(), F.col("game_id").asc()], k)
-        publish(top.select("hour", F.col("rank").cast("int"), "game_id", "reviews"),
-                batch_dir(f"{out_dir}/trending", batch_id))
-
-    run_until_caught_up(counts, handle, f"{out_dir}/_checkpoint", "complete")
-    return _latest(spark, f"{out_dir}/trending",
-                   "hour timestamp, rank int, game_id string, reviews bigint")
+    run_until_caught_up(counts, _write_changes(f"{out_dir}/hourly"), f"{out_dir}/_checkpoint",
+                        "update")
+    current = latest_values(read_batches(spark, f"{out_dir}/hourly", HOURLY_SCHEMA),
+                            ["hour", "game_id"])
+    top = top_k_per_group(current, ["hour"], [F.col("reviews").desc(), F.col("game_id").asc()], k)
+    return top.select("hour", F.col("rank").cast("int"), "game_id", "reviews")
 
 
 def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -93,6 +95,16 @@ def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(found)
 
 
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("game_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("on_time", T.LongType()), T.StructField("late", T.LongType()),
+    T.StructField("recommended", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("hour", T.TimestampType()), T.StructField("game_id", T.StringType()),
+    T.StructField("reviews", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
 # Per-pair sums of every signal: with them and the global ranges, a pair's
 # rating is sum over signals of (sum - count * min) / (range * rows), so a new
 # extreme value rescales every rating without re-reading old reviews.

@@ -77,3 +77,16 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
+
+
+def latest_values(deltas: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
+    """The newest row per key from update-mode batch outputs.
+
+    In update mode each batch writes only the keys it changed, with their
+    full current values, so the current table is the row of each key from
+    its latest batch.
+    """
+    from pyspark.sql import functions as F
+
+    from ludex.operators.topk import first_per_group
+    return first_per_group(deltas, keys, [F.col(batch_col).desc()]).drop(batch_col)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludex.functions.text import strip_ws
 from ludex.session import new_run_dir
 from ludex.sources.sinks import publish
 from ludex.sources.store import table_path
 from ludex.streaming.reviews import utc_hour
-from ludex.streaming.runner import batch_dir, latest_batch, read_stream, run_until_caught_up
+from ludex.streaming.runner import (batch_dir, latest_values, read_batches, read_stream,
+                                    run_until_caught_up)
 
 
 def search_term(text: F.Column) -> F.Column:
@@ -21,10 +23,10 @@ def search_term(text: F.Column) -> F.Column:
 def search_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Searches and distinct signed-in users per (hour, term).
 
-    The stream keeps one running count per (hour, term, user); distinct users
-    are then counted from that table, since streaming aggregation has no
-    distinct count.  Late searches land in their own hour: no watermark drops
-    them.
+    The stream keeps one running count per (hour, term, user) and, in update
+    mode, writes the changed ones per batch; distinct users are counted from
+    the current values, since streaming aggregation has no distinct count.
+    Late searches land in their own hour: no watermark drops them.
     """
     stream = read_stream(spark, source, "searches").where(F.col("text").isNotNull())
     per_user = stream.groupBy(utc_hour(F.col("asked_at")).alias("hour"),
@@ -32,15 +34,20 @@ def search_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
         F.count("*").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.groupBy("hour", "term").agg(F.sum("n").alias("searches"),
-                                                F.count("user_id").alias("users"))
-        publish(out, batch_dir(f"{out_dir}/counts", batch_id))
-
-    run_until_caught_up(per_user, handle, f"{out_dir}/_checkpoint", "complete")
-    found = latest_batch(spark, f"{out_dir}/counts")
-    if found is None:
-        return spark.createDataFrame([], "hour timestamp, term string, searches bigint, users bigint")
-    return spark.read.parquet(found)
+        publish(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                batch_dir(f"{out_dir}/per_user", batch_id))
+
+    run_until_caught_up(per_user, handle, f"{out_dir}/_checkpoint", "update")
+    current = latest_values(read_batches(spark, f"{out_dir}/per_user", PER_USER_SCHEMA),
+                            ["hour", "term", "user_id"])
+    return current.groupBy("hour", "term").agg(F.sum("n").alias("searches"),
+                                               F.count("user_id").alias("users"))
+
+
+PER_USER_SCHEMA = T.StructType([
+    T.StructField("hour", T.TimestampType()), T.StructField("term", T.StringType()),
+    T.StructField("user_id", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("batch_id", T.LongType())])
 
 
 def stream_search_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
