@@ -128,6 +128,27 @@ def resolve_titles(games: DataFrame, titles: DataFrame) -> DataFrame:
     return wanted.join(pairs, "title", "left").select("title", "game_id")
 
 
+def lookup_users(users: DataFrame, ids: DataFrame) -> DataFrame:
+    """The users rows whose user_id equals one of ``ids`` exactly (case-sensitive)."""
+    return users.join(ids.select("user_id").where(F.col("user_id").isNotNull()).distinct(),
+                      "user_id", "left_semi")
+
+
+def browse_games(profiles: DataFrame, attribute: DataFrame, name_col: str,
+                 values: DataFrame) -> DataFrame:
+    """Profiles of the games carrying any of ``values`` in one attribute table.
+
+    ``attribute`` is a (game_id, name) table such as tags or developers;
+    ``values`` has a ``value`` column.  Names match after trimming and
+    lower-casing, so browsing is insensitive to the spelling variants.
+    """
+    wanted = values.select(normalised_name(F.col("value")).alias("v")).where(
+        F.col("v").isNotNull()).distinct()
+    hits = (attribute.select("game_id", normalised_name(F.col(name_col)).alias("v"))
+            .join(wanted, "v").select("game_id").distinct())
+    return profiles.join(hits, "game_id", "left_semi")
+
+
 def game_attribute_rows(games: DataFrame, tags: DataFrame, genres: DataFrame,
                         languages: DataFrame) -> DataFrame:
     """Flat attribute view: each games row times its tag, genre and language rows."""

@@ -108,3 +108,9 @@ def current_pointer(spark: SparkSession, pointers_dir: str) -> str | None:
     if not names:
         return None
     return read_marker(spark, f"{pointers_dir.rstrip('/')}/{names[-1]}")
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table to SQL in this session under ``name``."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -98,3 +98,20 @@ class Store:
         if name in RAW_SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                        partition_column: str | None = None, lower_bound: int | None = None,
+                        upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a store table from a database over JDBC.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries that run in parallel; without them the
+    whole table comes through one connection, which only suits small tables.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound,
+                           numPartitions=num_partitions or spark.sparkContext.defaultParallelism,
+                           properties=properties)

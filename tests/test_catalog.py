@@ -40,3 +40,17 @@ def test_popular_ids_sort_as_strings(spark):
     rows = catalog.popular_games(games).orderBy("rank").collect()
     assert [r.game_id for r in rows] == ["10", "9"]
     assert rows[0] == Row(rank=1, game_id="10", app_name="y", all_rating=80)
+
+
+def test_lookup_and_browse(spark, sf001):
+    from ludex.plans.content import game_profiles
+    from ludex.sources.store import Store
+    s = Store(spark, sf001)
+    ids = spark.createDataFrame([("nobody",)], "user_id string").unionByName(
+        s.users.select("user_id").limit(3))
+    assert catalog.lookup_users(s.users, ids).count() == 3
+    profiles = game_profiles(s.games, s.tags, s.genres, s.languages, s.developers)
+    values = spark.createDataFrame([(" ACTION ",)], "value string")
+    got = catalog.browse_games(profiles, s.genres, "genre_name", values)
+    want = catalog.games_by_genre(s.genres, s.games).where("genre = 'action'")
+    assert {r.game_id for r in got.collect()} == {r.game_id for r in want.collect()}
