@@ -77,8 +77,48 @@ def ratings_from_rows(rated_rows: DataFrame) -> DataFrame:
             .agg(F.avg("row_rating").alias("rating")))
 
 
+def pair_signal_stats(signals: DataFrame) -> DataFrame:
+    """Per (user_id, game_id) - NULL ids included - the row count and, per
+    signal, the sum, count, minimum and maximum of its present values."""
+    aggs = [F.count("*").alias("rows")]
+    for s in SIGNALS:
+        aggs += [F.sum(s).alias(f"{s}__sum"), F.count(s).alias(f"{s}__n"),
+                 F.min(s).alias(f"{s}__min"), F.max(s).alias(f"{s}__max")]
+    return signals.groupBy("user_id", "game_id").agg(*aggs)
+
+
+def ratings_from_stats(stats: DataFrame, bounds) -> DataFrame:
+    """Pair ratings from per-pair signal sums and the global bounds.
+
+    The mean over a pair's rows of the summed scaled signals equals, per
+    signal, (sum - count x min) / ((max - min) x rows), so the rows need not
+    be scaled one by one.
+    """
+    total = F.lit(0.0)
+    for s in SIGNALS:
+        lo, hi = bounds[f"{s}__min"], bounds[f"{s}__max"]
+        if lo is None or hi is None or not hi > lo:
+            continue
+        part = F.when(F.col(f"{s}__n") > 0,
+                      (F.col(f"{s}__sum") - F.col(f"{s}__n") * F.lit(lo)) / F.lit(hi - lo))
+        total = total + F.coalesce(part, F.lit(0.0))
+    keyed = stats.where(F.col("user_id").isNotNull() & F.col("game_id").isNotNull())
+    return keyed.select("user_id", "game_id", (total / F.col("rows")).alias("rating"))
+
+
 def build_ratings(reviews: DataFrame, users: DataFrame) -> DataFrame:
-    return ratings_from_rows(row_ratings(review_signals(reviews, users)))
+    """One rating per (user, game) from a single pass over reviews joined to users.
+
+    The review rows are reduced to per-pair statistics in one aggregation
+    (map-side partial sums, so a hot game or user is combined before the
+    shuffle); the global bounds come from that much smaller table, and the
+    ratings from the statistics.  The statistics are checkpointed because
+    both steps read them.
+    """
+    stats = pair_signal_stats(review_signals(reviews, users)).checkpoint(eager=True)
+    bounds = stats.agg(*[F.min(f"{s}__min").alias(f"{s}__min") for s in SIGNALS],
+                       *[F.max(f"{s}__max").alias(f"{s}__max") for s in SIGNALS]).first()
+    return ratings_from_stats(stats, bounds)
 
 
 def build_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

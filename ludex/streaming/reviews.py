@@ -138,16 +138,7 @@ def _merge_ranges(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def ratings_from_sums(sums: DataFrame, ranges: DataFrame) -> DataFrame:
-    bounds = ranges.first()
-    total = F.lit(0.0)
-    for s in rt.SIGNALS:
-        lo, hi = bounds[f"{s}__min"], bounds[f"{s}__max"]
-        if lo is None or hi is None or not hi > lo:
-            continue
-        part = F.when(F.col(f"{s}__n") > 0,
-                      (F.col(f"{s}__sum") - F.col(f"{s}__n") * F.lit(lo)) / F.lit(hi - lo))
-        total = total + F.coalesce(part, F.lit(0.0))
-    return sums.select("user_id", "game_id", (total / F.col("rows")).alias("rating"))
+    return rt.ratings_from_stats(sums, ranges.first())
 
 
 def ratings_refresh(spark: SparkSession, source: str, users: DataFrame, out_dir: str) -> DataFrame:
