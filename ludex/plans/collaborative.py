@@ -164,23 +164,27 @@ def top_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K,
     """Top k items per user among items the user has not seen, exactly.
 
     Each user needs k + (number of items seen) candidates to be sure of k
-    unseen ones.  Users are put in bands by that number (powers of two) and
+    unseen ones.  Users are put in bands by that number (powers of four) and
     each band asks the model for its band's bound, so a user with a long
     history does not make every user fetch a long list.  The band count is
-    logarithmic in the longest history.
+    logarithmic in the longest history, and no user fetches more than four
+    times the candidates it needs.
     """
     spark = seen.sparkSession
     counts = seen.groupBy(user_col).agg(F.count("*").alias("_seen"))
     users = (model.userFactors.select(F.col("id").alias(user_col))
              .join(counts, user_col, "left").fillna(0, ["_seen"])
              .withColumn("_band", F.when(F.col("_seen") == 0, F.lit(0))
-                         .otherwise(F.ceil(F.log2(F.col("_seen") + 1)).cast("int"))))
+                         .otherwise(F.ceil(F.log(4.0, F.col("_seen") + 1)).cast("int"))))
+    # Floating-point logs may land one band low; move such users up.
+    short = F.pow(F.lit(4.0), F.col("_band")) - 1 < F.col("_seen")
+    users = users.withColumn("_band", F.when(short, F.col("_band") + 1).otherwise(F.col("_band")))
     users = users.checkpoint(eager=True)
     bands = sorted(r["_band"] for r in users.select("_band").distinct().collect())
     parts = []
     for band in bands:
         subset = users.where(F.col("_band") == band).select(user_col)
-        recs = model.recommendForUserSubset(subset, k + (1 << band) - 1)
+        recs = model.recommendForUserSubset(subset, k + 4 ** band - 1)
         parts.append(_flatten(recs, user_col, item_col))
     if not parts:
         schema = f"{user_col} int, {item_col} int, score float"

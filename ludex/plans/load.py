@@ -9,6 +9,8 @@ without writing anything twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ class Loader:
         return self._write("users", cf.conform_users(self.store.users))
 
     def play(self) -> DataFrame:
-        return self._write("play", cf.conform_play(self.store.play, self.users(), self.games()))
+        users, games = self.users(), self.games()
+        return self._write("play", cf.conform_play(self.store.play, users, games))
 
     def reviews(self) -> DataFrame:
         return self._write("reviews", cf.conform_reviews(self.store.reviews))
@@ -62,13 +65,20 @@ class Loader:
     def attributes(self) -> DataFrame:
         return cf.attributes_long({t: self.attribute(t) for t in ATTRIBUTE_TABLES})
 
-    def load_all(self) -> DataFrame:
-        """Conform every table; one row per table with accepted and rejected counts."""
-        for name in LOAD_ORDER:
-            if name in ATTRIBUTE_TABLES:
-                self.attribute(name)
-            else:
-                getattr(self, name)()
+    def _load(self, name: str) -> DataFrame:
+        return self.attribute(name) if name in ATTRIBUTE_TABLES else getattr(self, name)()
+
+    def load_all(self, concurrency: int = 4) -> DataFrame:
+        """Conform every table; one row per table with accepted and rejected counts.
+
+        The references (games, users) are loaded first; the tables that only
+        depend on them are then loaded by concurrent jobs, which keeps the
+        cluster busy while each small table's job finishes.
+        """
+        first, rest = LOAD_ORDER[:2], LOAD_ORDER[2:]
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            list(pool.map(self._load, first))
+            list(pool.map(self._load, rest))
         rows = None
         for name in LOAD_ORDER:
             rejected = self.quarantine(name).agg(F.count("*")).scalar()

@@ -33,3 +33,35 @@ def test_linked_groups_follow_chains(spark):
     got = {r.game_id: (r.group_id, r.group_size)
            for r in bundles.bundle_linked_groups(bg).collect()}
     assert got == {"2": ("2", 3), "3": ("2", 3), "9": ("2", 3), "5": ("5", 1), "7": ("7", 1)}
+
+
+def test_co_ownership_with_a_hot_user_matches_brute_force(spark):
+    from itertools import combinations
+    from collections import Counter
+    # One user owns a third of all library rows.
+    rows = [("hot", f"g{g:03d}") for g in range(90)]
+    rows += [(f"u{u}", f"g{(u * 7 + j) % 90:03d}") for u in range(60) for j in range(3)]
+    play = spark.createDataFrame([(u, g, 1, 0) for u, g in rows],
+                                 "user_id string, game_id string, playtime_forever bigint, "
+                                 "playtime_2week bigint")
+    from ludex.operators.pairs import pairs_sharing_key
+    libs = play.select("user_id", "game_id").distinct()
+    split = pairs_sharing_key(libs, "user_id", "game_id", pairs_per_task=200)
+    assert split.count() == 90 * 89 // 2 + 60 * 3
+    lib = {}
+    for u, g in set(rows):
+        lib.setdefault(u, set()).add(g)
+    together = Counter()
+    for games in lib.values():
+        for a, b in combinations(sorted(games), 2):
+            together[(a, b)] += 1
+            together[(b, a)] += 1
+    want = {}
+    for (a, b), n in together.items():
+        want.setdefault(a, []).append((-n, b))
+    got = {}
+    for r in bundles.also_played(play).collect():
+        got.setdefault(r.game_id, []).append((r.rank, r.other_game_id, r.together))
+    for a, cands in want.items():
+        top = sorted(cands)[:10]
+        assert [(i + 1, b, -n) for i, (n, b) in enumerate(top)] == sorted(got[a])
