@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.session import reliable_checkpoint
+
 
 def connected_components(edges: DataFrame, group: str, item: str,
                          max_rounds: int = 1000) -> DataFrame:
     """(item, component) where component is the smallest item id linked to it."""
-    links = edges.select(group, item).where(
-        F.col(group).isNotNull() & F.col(item).isNotNull()).distinct().checkpoint(eager=True)
+    links = reliable_checkpoint(edges.select(group, item).where(
+        F.col(group).isNotNull() & F.col(item).isNotNull()).distinct())
     labels = links.select(item).distinct().withColumn("label", F.col(item))
     for _ in range(max_rounds):
         group_min = (links.join(labels, item).groupBy(group)
@@ -27,7 +29,7 @@ def connected_components(edges: DataFrame, group: str, item: str,
                    .agg(F.min("glabel").alias("label")))
         # Each round is materialised for the convergence check anyway; a
         # reliable checkpoint makes that copy survive a lost executor.
-        updated = updated.checkpoint(eager=True)
+        updated = reliable_checkpoint(updated)
         changed = updated.join(labels.withColumnRenamed("label", "old"), item) \
             .where(F.col("label") < F.col("old")).limit(1).count()
         labels = updated

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.session import reliable_checkpoint
+
 _POS_BITS = 33
 
 
@@ -20,9 +22,8 @@ def dense_index(df: DataFrame, key: str, index_col: str) -> DataFrame:
     """One row per distinct non-null ``key`` with ``index_col`` = its 0-based
     position in ascending order (strings by code point)."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    ordered = (keys.orderBy(key)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = reliable_checkpoint(keys.orderBy(key)
+                                  .withColumn("_mid", F.monotonically_increasing_id()))
     located = ordered.select(
         key,
         F.shiftright("_mid", _POS_BITS).alias("_part"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ludex.operators.indexing import dense_index
 from ludex.operators.topk import top_k_per_group
 from ludex.plans import catalog, ratings as rt
-from ludex.session import new_run_dir
+from ludex.session import new_run_dir, reliable_checkpoint
 from ludex.sources.sinks import publish
 from ludex.sources.store import Store
 
@@ -179,7 +179,7 @@ def top_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K,
     # Floating-point logs may land one band low; move such users up.
     short = F.pow(F.lit(4.0), F.col("_band")) - 1 < F.col("_seen")
     users = users.withColumn("_band", F.when(short, F.col("_band") + 1).otherwise(F.col("_band")))
-    users = users.checkpoint(eager=True)
+    users = reliable_checkpoint(users)
     bands = sorted(r["_band"] for r in users.select("_band").distinct().collect())
     parts = []
     for band in bands:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.numbers import number_from_text, unit_hash
 from ludex.operators.indexing import dense_index
-from ludex.session import new_run_dir
+from ludex.session import new_run_dir, reliable_checkpoint
 from ludex.sources.sinks import publish
 from ludex.sources.store import Store
 
@@ -115,7 +115,7 @@ def build_ratings(reviews: DataFrame, users: DataFrame) -> DataFrame:
     ratings from the statistics.  The statistics are checkpointed because
     both steps read them.
     """
-    stats = pair_signal_stats(review_signals(reviews, users)).checkpoint(eager=True)
+    stats = reliable_checkpoint(pair_signal_stats(review_signals(reviews, users)))
     bounds = stats.agg(*[F.min(f"{s}__min").alias(f"{s}__min") for s in SIGNALS],
                        *[F.max(f"{s}__max").alias(f"{s}__max") for s in SIGNALS]).first()
     return ratings_from_stats(stats, bounds)

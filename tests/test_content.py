@@ -80,3 +80,15 @@ def test_approx_neighbours_keep_exact_scores_and_recall(spark, request, folder):
         got = set(approx[approx.seed_id == seed].game_id)
         recall.append(len(got & set(grp.game_id)) / len(grp))
     assert sum(recall) / len(recall) >= 0.9
+
+
+def test_seeded_lists_equal_the_catalogue_lists(spark, sf001):
+    m = content.ContentModel.from_store(spark, sf001)
+    titles = m.games.select(F.col("app_name").alias("title")).where("title is not null").limit(25)
+    rows, unknown = content.similar_games_for_titles(m, titles)
+    full = m.similar()
+    want = (full.join(rows.select("seed_id").distinct(), "seed_id")
+            .select("seed_id", "rank", "game_id", "score"))
+    got = rows.select("seed_id", "rank", "game_id", "score").distinct()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert unknown.count() == 0
