@@ -58,18 +58,23 @@ def with_indexes(df: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame
 
 
 def train_rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       seed: int = MODEL_SEED) -> ModelRun:
-    """Build and persist ratings, save both dictionaries, fit and save the model."""
+                       seed: int = MODEL_SEED, train_share: float = rt.TRAIN_SHARE) -> ModelRun:
+    """Build and persist ratings, save both dictionaries, fit and save the model.
+
+    ``train_share`` is the part of the ratings the model learns from (the
+    rest is held out for evaluation); 1.0 serves from every rating.
+    """
     out_dir = out_dir or new_run_dir(spark, "rating_model")
     ratings = rt.build_ratings_job(spark, tables_dir, out_dir)
-    return fit_from_ratings(ratings, out_dir, seed)
+    return fit_from_ratings(ratings, out_dir, seed, train_share)
 
 
-def fit_from_ratings(ratings: DataFrame, out_dir: str, seed: int = MODEL_SEED) -> ModelRun:
+def fit_from_ratings(ratings: DataFrame, out_dir: str, seed: int = MODEL_SEED,
+                     train_share: float = rt.TRAIN_SHARE) -> ModelRun:
     """Dictionaries, split and model for a persisted ratings table."""
     users = publish(rt.user_index(ratings), f"{out_dir}/user_index")
     games = publish(rt.game_index(ratings), f"{out_dir}/game_index")
-    split = publish(rt.split_ratings(ratings), f"{out_dir}/split_ratings")
+    split = publish(rt.split_ratings(ratings, train_share), f"{out_dir}/split_ratings")
     train = with_indexes(split.where(F.col("part") == "train"), users, games)
     model = fit_als(train.select("user_idx", "game_idx", "rating"), seed=seed)
     model.write().overwrite().save(f"{out_dir}/model")

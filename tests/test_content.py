@@ -92,3 +92,12 @@ def test_seeded_lists_equal_the_catalogue_lists(spark, sf001):
     got = rows.select("seed_id", "rank", "game_id", "score").distinct()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert unknown.count() == 0
+
+
+def test_zero_padding_fills_short_lists(spark):
+    m = _tiny(spark)
+    got = {}
+    for r in m.similar(fill_zeros=True).collect():
+        got.setdefault(r.seed_id, []).append((r.rank, r.game_id, r.score))
+    assert sorted(got["2"]) == [(1, "1", 1.0), (2, "3", 0.391105), (3, "4", 0.0)]
+    assert sorted(got["4"]) == [(1, "1", 0.0), (2, "2", 0.0), (3, "3", 0.0)]
