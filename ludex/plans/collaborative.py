@@ -26,6 +26,10 @@ MAX_ITER = 5
 REG_PARAM = 0.01
 MODEL_SEED = 42
 TOP_K = 10
+# Extra candidates fetched beyond k so that games tied on score at the k-th
+# place are ordered by id, not by the model's internal order.  Games rated by
+# exactly the same users alike get identical factors, so such ties occur.
+TIE_MARGIN = 10
 
 
 @dataclass
@@ -97,7 +101,7 @@ def _flatten(recs: DataFrame, key_idx: str, item_idx: str) -> DataFrame:
 
 def personal_lists(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k games per user with factors, already rated games included."""
-    flat = _flatten(run.model.recommendForAllUsers(k), "user_idx", "game_idx")
+    flat = _flatten(run.model.recommendForAllUsers(k + TIE_MARGIN), "user_idx", "game_idx")
     named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
     return top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
 
@@ -119,7 +123,7 @@ def personal_recommendations_job(spark: SparkSession, tables_dir: str,
 
 def recommend_players_for_games(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k users per game with factors (the reverse list)."""
-    flat = _flatten(run.model.recommendForAllItems(k), "game_idx", "user_idx")
+    flat = _flatten(run.model.recommendForAllItems(k + TIE_MARGIN), "game_idx", "user_idx")
     named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
     ranked = top_k_per_group(named, ["game_id"], [F.col("score").desc(), F.col("user_id").asc()], k)
     return ranked.select("game_id", F.col("rank").cast("int"), "user_id",
@@ -189,7 +193,7 @@ def top_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K,
     parts = []
     for band in bands:
         subset = users.where(F.col("_band") == band).select(user_col)
-        recs = model.recommendForUserSubset(subset, k + 4 ** band - 1)
+        recs = model.recommendForUserSubset(subset, k + TIE_MARGIN + 4 ** band - 1)
         parts.append(_flatten(recs, user_col, item_col))
     if not parts:
         schema = f"{user_col} int, {item_col} int, score float"
