@@ -12,6 +12,7 @@ CASES = [
     ("latest_review_versions", reports.latest_review_versions_job, reports.LATEST_REVIEW_VERSIONS_SQL),
     ("enriched_reviews", reports.enriched_reviews_job, reports.ENRICHED_REVIEWS_SQL),
     ("searcher_profiles", reports.searcher_profiles_job, reports.SEARCHER_PROFILES_SQL),
+    ("review_helpfulness", reports.review_helpfulness_job, reports.REVIEW_HELPFULNESS_SQL),
     ("bundle_contents", bundles.bundle_contents_job, bundles.BUNDLE_CONTENTS_SQL),
     ("bundle_ownership", bundles.bundle_ownership_job, bundles.BUNDLE_OWNERSHIP_SQL),
     ("also_played", bundles.also_played_job, bundles.ALSO_PLAYED_SQL),
