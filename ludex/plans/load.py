@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ludex.session import new_run_dir
 from ludex.sources import conform as cf
-from ludex.sources.sinks import publish
+from ludex.sources.sinks import is_published, publish
 from ludex.sources.store import ATTRIBUTE_TABLES, Store
 
 LOAD_ORDER = ["games", "users", "play", "reviews", "bundles", "bundle_game", *ATTRIBUTE_TABLES]
@@ -32,7 +32,15 @@ class Loader:
 
     def _write(self, name: str, result: cf.Conformed) -> DataFrame:
         publish(result.quarantine, f"{self.out_dir}/quarantine/{name}")
-        return publish(result.valid, f"{self.out_dir}/tables/{name}")
+        written = publish(result.valid, f"{self.out_dir}/tables/{name}")
+        result.release()
+        return written
+
+    def _reference(self, name: str) -> DataFrame:
+        """A conformed reference table, loading it first if this run has not."""
+        if is_published(self.spark, f"{self.out_dir}/tables/{name}"):
+            return self.table(name)
+        return getattr(self, name)()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out_dir}/tables/{name}")
@@ -47,7 +55,7 @@ class Loader:
         return self._write("users", cf.conform_users(self.store.users))
 
     def play(self) -> DataFrame:
-        users, games = self.users(), self.games()
+        users, games = self._reference("users"), self._reference("games")
         return self._write("play", cf.conform_play(self.store.play, users, games))
 
     def reviews(self) -> DataFrame:
@@ -57,10 +65,12 @@ class Loader:
         return self._write("bundles", cf.conform_bundles(self.store.bundles))
 
     def bundle_game(self) -> DataFrame:
-        return self._write("bundle_game", cf.conform_bundle_game(self.store.bundle_game, self.games()))
+        return self._write("bundle_game", cf.conform_bundle_game(self.store.bundle_game,
+                                                                  self._reference("games")))
 
     def attribute(self, table: str) -> DataFrame:
-        return self._write(table, cf.conform_attribute(table, getattr(self.store, table), self.games()))
+        return self._write(table, cf.conform_attribute(table, getattr(self.store, table),
+                                                         self._reference("games")))
 
     def attributes(self) -> DataFrame:
         return cf.attributes_long({t: self.attribute(t) for t in ATTRIBUTE_TABLES})

@@ -22,6 +22,12 @@ from ludex.functions.numbers import fits_decimal, to_decimal
 class Conformed:
     valid: DataFrame
     quarantine: DataFrame   # the raw columns plus ``rule``
+    checked: DataFrame | None = None   # cached rows with their rule, read by both
+
+    def release(self) -> None:
+        """Drop the cached rows once both outputs are written."""
+        if self.checked is not None:
+            self.checked.unpersist()
 
 
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -44,7 +50,7 @@ def _bad_decimal(c: str, p: int, s: int) -> Column:
 def _split(checked: DataFrame, rule_col: str = "rule") -> Conformed:
     checked = checked.cache()
     return Conformed(checked.where(F.col(rule_col).isNull()).drop(rule_col),
-                     checked.where(F.col(rule_col).isNotNull()))
+                     checked.where(F.col(rule_col).isNotNull()), checked)
 
 
 def _repeated_key(valid_rows: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -99,7 +105,7 @@ def conform_games(games: DataFrame) -> Conformed:
         to_decimal(F.col("recent_rating"), 3, 1).alias("recent_rating"),
         to_decimal(F.col("all_reviews"), 10, 0).alias("all_reviews"),
         to_decimal(F.col("all_rating"), 3, 0).alias("all_rating"))
-    return Conformed(valid, part.quarantine)
+    return Conformed(valid, part.quarantine, part.checked)
 
 
 def conform_users(users: DataFrame) -> Conformed:
@@ -116,7 +122,7 @@ def conform_users(users: DataFrame) -> Conformed:
     valid = part.valid.select(
         "user_id", to_decimal(F.col("playtime_total_forever"), 10, 0).alias("playtime_total_forever"),
         to_decimal(F.col("playtime_total_2week"), 10, 0).alias("playtime_total_2week"))
-    return Conformed(valid, part.quarantine)
+    return Conformed(valid, part.quarantine, part.checked)
 
 
 def _flag_known(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
@@ -147,7 +153,7 @@ def conform_play(play: DataFrame, users: DataFrame, games: DataFrame) -> Conform
         "user_id", "game_id",
         to_decimal(F.col("playtime_forever"), 12, 0).alias("playtime_forever"),
         to_decimal(F.col("playtime_2week"), 12, 0).alias("playtime_2week"))
-    return Conformed(valid, part.quarantine)
+    return Conformed(valid, part.quarantine, part.checked)
 
 
 def review_rules() -> list[tuple[str, Column]]:
@@ -164,7 +170,7 @@ def conform_reviews(reviews: DataFrame) -> Conformed:
     checked = reviews.withColumn("rule", first_failure(review_rules()))
     part = _split(checked)
     valid = part.valid.withColumn("help_score", to_decimal(F.col("help_score"), 3, 2))
-    return Conformed(valid, part.quarantine)
+    return Conformed(valid, part.quarantine, part.checked)
 
 
 def conform_bundles(bundles: DataFrame) -> Conformed:
@@ -191,7 +197,7 @@ def conform_bundles(bundles: DataFrame) -> Conformed:
     part = _split(checked.select(*bundles.columns, "rule"))
     valid = part.valid.select("bundle_id", "bundle_name", bp.alias("bundle_price"),
                               bfp.alias("bundle_final_price"), d.alias("bundle_discount"))
-    return Conformed(valid, part.quarantine)
+    return Conformed(valid, part.quarantine, part.checked)
 
 
 def conform_bundle_game(bundle_game: DataFrame, games: DataFrame) -> Conformed:
@@ -207,7 +213,8 @@ def conform_bundle_game(bundle_game: DataFrame, games: DataFrame) -> Conformed:
         ("game_id_unknown", F.col("_game_ok").isNull()),
     ]
     part = _split(rows.withColumn("rule", first_failure(rules)).select(*bundle_game.columns, "rule"))
-    return Conformed(part.valid.select("bundle_id", "game_id").distinct(), part.quarantine)
+    return Conformed(part.valid.select("bundle_id", "game_id").distinct(), part.quarantine,
+                     part.checked)
 
 
 ATTRIBUTE_LIMITS = {"tags": ("tag", "tag_name", 50), "genres": ("genre", "genre_name", 50),
@@ -225,7 +232,7 @@ def conform_attribute(table: str, rows: DataFrame, games: DataFrame) -> Conforme
         (f"{name}_length", _too_long(name, limit)),
     ]
     part = _split(flagged.withColumn("rule", first_failure(rules)).select(*rows.columns, "rule"))
-    return Conformed(part.valid.select("game_id", name).distinct(), part.quarantine)
+    return Conformed(part.valid.select("game_id", name).distinct(), part.quarantine, part.checked)
 
 
 def attributes_long(conformed: dict[str, DataFrame]) -> DataFrame:

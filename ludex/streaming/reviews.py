@@ -44,6 +44,7 @@ def ingest_reviews(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
         result = conform_reviews(batch)
         publish(result.quarantine, batch_dir(f"{out_dir}/quarantine", batch_id))
         publish(result.valid, batch_dir(f"{out_dir}/reviews", batch_id))
+        result.release()
 
     run_until_caught_up(read_stream(spark, source, "reviews"), handle, f"{out_dir}/_checkpoint")
     return read_batches(spark, f"{out_dir}/reviews", CONFORMED_REVIEWS)
