@@ -61,3 +61,21 @@ def test_ratings_refresh_equals_rebuild(spark, sf001, feed, tmp_path):
     joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
     assert joined.where(F.col("rating").isNull() | F.col("r2").isNull()).count() == 0
     assert joined.where(F.abs(F.col("rating") - F.col("r2")) > 1e-9).count() == 0
+
+
+def test_streams_resume_after_new_files(spark, sf001, tmp_path):
+    s = Store(spark, sf001)
+    reviews = s.reviews.withColumn("_half", F.xxhash64("user_id", "game_id", "logged_at") % 2 == 0)
+    src = f"{tmp_path}/src"
+    reviews.where("_half").drop("_half").write.parquet(src)
+    counts_dir, ratings_dir = f"{tmp_path}/counts", f"{tmp_path}/ratings"
+    sr.review_counts_daily(spark, src, counts_dir)
+    sr.ratings_refresh(spark, src, s.users, ratings_dir)
+    reviews.where("not _half").drop("_half").write.mode("append").parquet(src)
+    counts = sr.review_counts_daily(spark, src, counts_dir)
+    assert_same(counts, sr.STREAM_REVIEW_COUNTS_DAILY_SQL, sf001)
+    got = sr.ratings_refresh(spark, src, s.users, ratings_dir)
+    want = rt.build_ratings(s.reviews, s.users)
+    joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
+    assert joined.where(F.col("rating").isNull() | F.col("r2").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("rating") - F.col("r2")) > 1e-9).count() == 0
