@@ -47,7 +47,16 @@ def _bad_decimal(c: str, p: int, s: int) -> Column:
     return ~fits_decimal(F.col(c), p, s)
 
 
-def _split(checked: DataFrame, rule_col: str = "rule") -> Conformed:
+def _split(checked: DataFrame, rule_col: str = "rule", cache: bool = True) -> Conformed:
+    """Valid rows and quarantine from one checked table.
+
+    With ``cache`` the checked rows (after de-duplication and reference joins)
+    are kept between the two writes; without it each write recomputes them,
+    which is cheaper when the rules are per-row checks over a large table.
+    """
+    if not cache:
+        return Conformed(checked.where(F.col(rule_col).isNull()).drop(rule_col),
+                         checked.where(F.col(rule_col).isNotNull()))
     checked = checked.cache()
     return Conformed(checked.where(F.col(rule_col).isNull()).drop(rule_col),
                      checked.where(F.col(rule_col).isNotNull()), checked)
@@ -166,9 +175,12 @@ def review_rules() -> list[tuple[str, Column]]:
 
 
 def conform_reviews(reviews: DataFrame) -> Conformed:
-    """Reviews have no key and no reference: every valid row is kept, repeats too."""
+    """Reviews have no key and no reference: every valid row is kept, repeats too.
+
+    The rules are per-row, so the feed is not cached between the two writes.
+    """
     checked = reviews.withColumn("rule", first_failure(review_rules()))
-    part = _split(checked)
+    part = _split(checked, cache=False)
     valid = part.valid.withColumn("help_score", to_decimal(F.col("help_score"), 3, 2))
     return Conformed(valid, part.quarantine, part.checked)
 
