@@ -12,8 +12,8 @@ from ludex.session import new_run_dir
 from ludex.sources.conform import conform_reviews
 from ludex.sources.sinks import publish
 from ludex.sources.store import RAW_SCHEMAS, Store, table_path
-from ludex.streaming.runner import (batch_dir, latest_batch, latest_values, read_batches,
-                                    read_stream, run_until_caught_up)
+from ludex.streaming.runner import (batch_dir, compact_changes, current_changes, latest_batch,
+                                    read_batches, read_stream, run_until_caught_up)
 
 LATE_AFTER_DAYS = 30
 SECONDS_PER_HOUR = 3600
@@ -58,7 +58,8 @@ def _write_changes(out_root: str):
     return handle
 
 
-def review_counts_daily(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def review_counts_daily(spark: SparkSession, source: str, out_dir: str,
+                        compact_after: int = 20) -> DataFrame:
     """On-time, late and recommending rows per game and posting day.
 
     A running aggregation whose state Spark keeps in the checkpoint; in update
@@ -72,19 +73,20 @@ def review_counts_daily(spark: SparkSession, source: str, out_dir: str) -> DataF
         F.count(F.when(F.col("recommend"), 1)).alias("recommended"))
     run_until_caught_up(counts, _write_changes(f"{out_dir}/counts"), f"{out_dir}/_checkpoint",
                         "update")
-    deltas = read_batches(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-    return latest_values(deltas, ["game_id", "day"])
+    compact_changes(spark, f"{out_dir}/counts", ["game_id", "day"], COUNTS_SCHEMA, compact_after)
+    return current_changes(spark, f"{out_dir}/counts", ["game_id", "day"], COUNTS_SCHEMA)
 
 
-def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5) -> DataFrame:
+def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5,
+                   compact_after: int = 20) -> DataFrame:
     """Per UTC hour of capture, the k games with the most captured reviews."""
     stream = read_stream(spark, source, "reviews").where(F.col("game_id").isNotNull())
     counts = stream.groupBy(utc_hour(F.col("logged_at")).alias("hour"), "game_id").agg(
         F.count("*").alias("reviews"))
     run_until_caught_up(counts, _write_changes(f"{out_dir}/hourly"), f"{out_dir}/_checkpoint",
                         "update")
-    current = latest_values(read_batches(spark, f"{out_dir}/hourly", HOURLY_SCHEMA),
-                            ["hour", "game_id"])
+    compact_changes(spark, f"{out_dir}/hourly", ["hour", "game_id"], HOURLY_SCHEMA, compact_after)
+    current = current_changes(spark, f"{out_dir}/hourly", ["hour", "game_id"], HOURLY_SCHEMA)
     top = top_k_per_group(current, ["hour"], [F.col("reviews").desc(), F.col("game_id").asc()], k)
     return top.select("hour", F.col("rank").cast("int"), "game_id", "reviews")
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludex.sources.sinks import is_published
+from ludex.sources.sinks import is_published, publish
 from ludex.sources.store import RAW_SCHEMAS
 
 
@@ -90,3 +90,56 @@ def latest_values(deltas: DataFrame, keys: list[str], batch_col: str = "batch_id
 
     from ludex.operators.topk import first_per_group
     return first_per_group(deltas, keys, [F.col(batch_col).desc()]).drop(batch_col)
+
+
+def _batch_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and \
+                is_published(spark, f"{root.rstrip('/')}/{name}"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def snapshot_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/snapshot={batch_id:012d}"
+
+
+def current_changes(spark: SparkSession, root: str, keys: list[str], schema) -> DataFrame:
+    """The current table of an update-mode output: the latest snapshot plus the
+    batches written after it, newest row per key."""
+    snapshots = _batch_ids(spark, root, "snapshot=")
+    since = snapshots[-1] if snapshots else -1
+    later = [b for b in _batch_ids(spark, root, "batch=") if b > since]
+    parts = [batch_dir(root, b) for b in later]
+    if snapshots:
+        parts.insert(0, snapshot_dir(root, since))
+    if not parts:
+        return spark.createDataFrame([], schema).drop("batch_id")
+    return latest_values(spark.read.schema(schema).parquet(*parts), keys)
+
+
+def compact_changes(spark: SparkSession, root: str, keys: list[str], schema,
+                    min_batches: int = 20) -> None:
+    """Fold the batches written since the last snapshot into a new snapshot once
+    there are at least ``min_batches`` of them, so reads stay bounded.
+
+    Old folders are left in place; readers skip everything older than the
+    newest snapshot.
+    """
+    from pyspark.sql import functions as F
+
+    snapshots = _batch_ids(spark, root, "snapshot=")
+    since = snapshots[-1] if snapshots else -1
+    later = [b for b in _batch_ids(spark, root, "batch=") if b > since]
+    if len(later) < min_batches:
+        return
+    current = current_changes(spark, root, keys, schema)
+    publish(current.withColumn("batch_id", F.lit(later[-1]).cast("long")),
+            snapshot_dir(root, later[-1]))

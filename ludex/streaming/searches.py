@@ -11,7 +11,7 @@ from ludex.session import new_run_dir
 from ludex.sources.sinks import publish
 from ludex.sources.store import table_path
 from ludex.streaming.reviews import utc_hour
-from ludex.streaming.runner import (batch_dir, latest_values, read_batches, read_stream,
+from ludex.streaming.runner import (batch_dir, compact_changes, current_changes, read_stream,
                                     run_until_caught_up)
 
 
@@ -20,7 +20,8 @@ def search_term(text: F.Column) -> F.Column:
     return F.lower(strip_ws(text))
 
 
-def search_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def search_counts(spark: SparkSession, source: str, out_dir: str,
+                  compact_after: int = 20) -> DataFrame:
     """Searches and distinct signed-in users per (hour, term).
 
     The stream keeps one running count per (hour, term, user) and, in update
@@ -38,8 +39,9 @@ def search_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
                 batch_dir(f"{out_dir}/per_user", batch_id))
 
     run_until_caught_up(per_user, handle, f"{out_dir}/_checkpoint", "update")
-    current = latest_values(read_batches(spark, f"{out_dir}/per_user", PER_USER_SCHEMA),
-                            ["hour", "term", "user_id"])
+    keys = ["hour", "term", "user_id"]
+    compact_changes(spark, f"{out_dir}/per_user", keys, PER_USER_SCHEMA, compact_after)
+    current = current_changes(spark, f"{out_dir}/per_user", keys, PER_USER_SCHEMA)
     return current.groupBy("hour", "term").agg(F.sum("n").alias("searches"),
                                                F.count("user_id").alias("users"))
 

@@ -79,3 +79,19 @@ def test_streams_resume_after_new_files(spark, sf001, tmp_path):
     joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
     assert joined.where(F.col("rating").isNull() | F.col("r2").isNull()).count() == 0
     assert joined.where(F.abs(F.col("rating") - F.col("r2")) > 1e-9).count() == 0
+
+
+def test_compacted_outputs_read_the_same(spark, sf001, feed, tmp_path):
+    from ludex.streaming import runner
+    s = Store(spark, sf001)
+    src = f"{tmp_path}/src"
+    half = F.xxhash64("query_id") % 2 == 0
+    s.searches.where(half).repartition(3).write.parquet(src)
+    out = f"{tmp_path}/out"
+    ss.search_counts(spark, src, out, compact_after=1)
+    assert runner._batch_ids(spark, f"{out}/per_user", "snapshot=")
+    s.searches.where(~half).repartition(2).write.mode("append").parquet(src)
+    got = ss.search_counts(spark, src, out, compact_after=1)
+    assert_same(got, ss.STREAM_SEARCH_COUNTS_SQL, sf001)
+    got = sr.review_counts_daily(spark, feed["reviews"], f"{tmp_path}/counts", compact_after=1)
+    assert_same(got, sr.STREAM_REVIEW_COUNTS_DAILY_SQL, sf001)
