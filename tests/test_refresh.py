@@ -10,3 +10,13 @@ def test_refresh_swaps_in_a_complete_version(spark, sf0001, tmp_path):
     assert refresh.served_table(spark, root, "popular_games").count() == first["popular_games"].rows
     second = refresh.catalogue_refresh(spark, sf0001, root).first()
     assert refresh.current_version(spark, root) == second.version != v1
+
+
+def test_failed_refresh_leaves_the_served_version(spark, sf0001, tmp_path):
+    import pytest
+    root = str(tmp_path)
+    first = refresh.catalogue_refresh(spark, sf0001, root).first().version
+    with pytest.raises(Exception):
+        refresh.catalogue_refresh(spark, f"{tmp_path}/no-such-store", root)
+    assert refresh.current_version(spark, root) == first
+    assert refresh.served_table(spark, root, "similar_games").count() >= 0
