@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +44,25 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str, serve_root: str) ->
     loader = Loader(spark, tables_dir, f"{version}/store")
     loader.load_all()
     games = loader.table("games")
-    rated = publish(ratings.build_ratings(loader.table("reviews"), loader.table("users")),
-                    f"{version}/model/ratings")
-    run = collaborative.fit_from_ratings(rated, f"{version}/model")
-    publish(catalog.popular_games(games).coalesce(1), f"{version}/popular_games")
-    publish(collaborative.personal_recommendations(run, games), f"{version}/personal_recommendations")
-    content = ContentModel(games, loader.table("tags"), loader.table("genres"),
-                           loader.table("languages"), loader.table("developers"))
-    publish(content.similar(), f"{version}/similar_games")
+
+    def model_lists() -> None:
+        rated = publish(ratings.build_ratings(loader.table("reviews"), loader.table("users")),
+                        f"{version}/model/ratings")
+        run = collaborative.fit_from_ratings(rated, f"{version}/model")
+        publish(collaborative.personal_recommendations(run, games),
+                f"{version}/personal_recommendations")
+
+    def catalogue_lists() -> None:
+        publish(catalog.popular_games(games).coalesce(1), f"{version}/popular_games")
+        content = ContentModel(games, loader.table("tags"), loader.table("genres"),
+                               loader.table("languages"), loader.table("developers"))
+        publish(content.similar(), f"{version}/similar_games")
+
+    # The neighbour and popular lists do not depend on the model: build both
+    # branches as concurrent jobs, and switch readers only when both are done.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(model_lists), pool.submit(catalogue_lists)]:
+            done.result()
     swap_pointer(spark, f"{serve_root.rstrip('/')}/pointers", stamp, version)
     summary = None
     for name in SERVED:
