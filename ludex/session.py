@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "ludex", extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+                  app_name: str = "ludex", extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` is a folder that every executor can reach; jobs keep
+    their intermediate tables there.  Leave it out where the cluster's own
+    settings name one.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -19,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

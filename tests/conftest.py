@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -11,10 +10,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="ludex-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ludex-ckpt-"))
+def spark(tmp_path_factory):
+    session = build_session("local[4]", shuffle_partitions=8, app_name="ludex-tests",
+                            checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
