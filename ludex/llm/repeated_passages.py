@@ -150,7 +150,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = (anchors.groupBy("anchor")
               .agg(F.min(F.xxhash64("digest")).alias("low"), F.max(F.xxhash64("digest")).alias("high"))
               .where("low <> high").select("anchor"))
-    marked = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("shared"))
+    # The first of several copies stands for all of them.
+    later = scanned.join(copies, "digest").where("doc_id > first_doc").select("doc_id")
+    marked = (anchors.join(shared, "anchor").groupBy("doc_id")
+              .agg(F.collect_list("at").alias("shared")).join(later, "doc_id", "left_anti"))
     texts = saved(docs.select("doc_id", "text").join(marked, "doc_id"), "passage-texts")
     windows = saved(_windows(texts, window), "passage-windows")
     first = (windows.groupBy("passage")
