@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder with the raw store tables")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, where "
+                        "the cluster's settings name none in spark.checkpoint.dir")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.job == "list":
@@ -46,8 +48,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
-    spark = (SparkSession.builder.appName(f"ludex-{args.job}")
-             .config("spark.ui.enabled", "false").getOrCreate())
+    builder = SparkSession.builder.appName(f"ludex-{args.job}").config("spark.ui.enabled", "false")
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = builder.getOrCreate()
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

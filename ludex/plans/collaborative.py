@@ -26,10 +26,9 @@ MAX_ITER = 5
 REG_PARAM = 0.01
 MODEL_SEED = 42
 TOP_K = 10
-# Extra candidates fetched beyond k so that games tied on score at the k-th
-# place are ordered by id, not by the model's internal order.  Games rated by
-# exactly the same users alike get identical factors, so such ties occur.
-TIE_MARGIN = 10
+# Blocks of the factorisation.  The seeded start depends on them, so they are a
+# constant: the same ratings give the same model on every cluster.
+ALS_BLOCKS = 10
 
 
 @dataclass
@@ -43,14 +42,9 @@ class ModelRun:
     model: ALSModel
 
 
-def _blocks(spark: SparkSession) -> int:
-    return max(10, spark.sparkContext.defaultParallelism)
-
-
 def fit_als(train: DataFrame, seed: int = MODEL_SEED, rank: int = RANK, max_iter: int = MAX_ITER,
-            reg_param: float = REG_PARAM, blocks: int | None = None) -> ALSModel:
+            reg_param: float = REG_PARAM, blocks: int = ALS_BLOCKS) -> ALSModel:
     """Explicit-feedback matrix factorisation on (user_idx, game_idx, rating)."""
-    blocks = blocks or _blocks(train.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol="user_idx", itemCol="game_idx", ratingCol="rating",
               coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
@@ -94,14 +88,68 @@ def model_factors(run: ModelRun) -> DataFrame:
     return users.unionByName(games)
 
 
-def _flatten(recs: DataFrame, key_idx: str, item_idx: str) -> DataFrame:
-    return recs.select(key_idx, F.explode("recommendations").alias("r")).select(
-        key_idx, F.col(f"r.{item_idx}").alias(item_idx), F.col("r.rating").alias("score"))
+def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
+               users_for_items: bool = False) -> DataFrame:
+    """(user_idx, game_idx, score) holding every user's top k with all ties at its end.
+
+    ``seen`` (user_idx, game_idx) are pairs to leave out.  A user with n of them
+    asks the model for k + 1 + n games; users are put in bands by n (powers of
+    four), so that long histories do not lengthen everyone's list.  Where the
+    last game fetched still ties with the k-th, the user asks again for four
+    times as many.  Users whose factors are all zero score 0 everywhere and
+    take the smallest ids without asking.  With ``users_for_items`` the roles
+    are swapped: every game's top k users.
+    """
+    owner, item = ("game_idx", "user_idx") if users_for_items else ("user_idx", "game_idx")
+    factors, others = ((model.itemFactors, model.userFactors) if users_for_items
+                       else (model.userFactors, model.itemFactors))
+    ask_model = model.recommendForItemSubset if users_for_items else model.recommendForUserSubset
+    owners = factors.select(F.col("id").alias(owner),
+                            F.forall("features", lambda x: x == 0).alias("_zero"))
+    if seen is None:
+        owners = owners.withColumn("_seen", F.lit(0).cast("long"))
+    else:
+        owners = owners.join(seen.groupBy(owner).agg(F.count("*").alias("_seen")), owner,
+                             "left").fillna(0, ["_seen"])
+    owners = reliable_checkpoint(owners)
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows if seen is None else rows.join(seen.select(owner, item), [owner, item], "left_anti")
+
+    numbered = dense_index(others, "id", "_pos")
+    result = unseen(
+        owners.where("_zero").select(owner, F.explode(F.sequence(
+            F.lit(0), (F.col("_seen") + k - 1).cast("int"))).alias("_pos"))
+        .join(numbered, "_pos").select(owner, F.col("id").alias(item), F.lit(0.0).cast("float").alias("score")))
+    band = F.ceil(F.log(4.0, F.col("_seen") + 1.0) - 1e-9)
+    waiting = owners.where("NOT _zero").select(
+        owner, (F.pow(F.lit(4.0), band) + k).cast("long").alias("_ask"))
+    most = others.count()
+    while True:
+        waiting = reliable_checkpoint(waiting.withColumn("_ask", F.least("_ask", F.lit(most))))
+        asks = [r[0] for r in waiting.select("_ask").distinct().collect()]
+        if not asks:
+            return result
+        lists = None
+        for ask in asks:
+            part = ask_model(waiting.where(F.col("_ask") == ask).select(owner), ask).withColumn(
+                "_ask", F.lit(ask))
+            lists = part if lists is None else lists.unionByName(part)
+        lists = reliable_checkpoint(lists)
+        rows = unseen(lists.select(owner, F.explode("recommendations").alias("r")).select(
+            owner, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
+        kth = top_k_per_group(rows, [owner], [F.col("score").desc(), F.col(item)], k).groupBy(
+            owner).agg(F.min("score").alias("_kth"))
+        tied = (lists.where(F.col("_ask") < most).join(kth, owner)
+                .where(F.element_at("recommendations", -1)["rating"] >= F.col("_kth"))
+                .select(owner, (F.col("_ask") * 4).alias("_ask")))
+        waiting = reliable_checkpoint(tied)
+        result = result.unionByName(rows.join(waiting, owner, "left_anti"))
 
 
 def personal_lists(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k games per user with factors, already rated games included."""
-    flat = _flatten(run.model.recommendForAllUsers(k + TIE_MARGIN), "user_idx", "game_idx")
+    flat = best_items(run.model, k)
     named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
     return top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
 
@@ -123,7 +171,7 @@ def personal_recommendations_job(spark: SparkSession, tables_dir: str,
 
 def recommend_players_for_games(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k users per game with factors (the reverse list)."""
-    flat = _flatten(run.model.recommendForAllItems(k + TIE_MARGIN), "game_idx", "user_idx")
+    flat = best_items(run.model, k, users_for_items=True)
     named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
     ranked = top_k_per_group(named, ["game_id"], [F.col("score").desc(), F.col("user_id").asc()], k)
     return ranked.select("game_id", F.col("rank").cast("int"), "user_id",
@@ -168,47 +216,11 @@ def evaluate_rating_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return evaluate(predict_held_out(run), run.split)
 
 
-def top_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K,
-               user_col: str = "user_idx", item_col: str = "game_idx") -> DataFrame:
-    """Top k items per user among items the user has not seen, exactly.
-
-    Each user needs k + (number of items seen) candidates to be sure of k
-    unseen ones.  Users are put in bands by that number (powers of four) and
-    each band asks the model for its band's bound, so a user with a long
-    history does not make every user fetch a long list.  The band count is
-    logarithmic in the longest history, and no user fetches more than four
-    times the candidates it needs.
-    """
-    spark = seen.sparkSession
-    counts = seen.groupBy(user_col).agg(F.count("*").alias("_seen"))
-    users = (model.userFactors.select(F.col("id").alias(user_col))
-             .join(counts, user_col, "left").fillna(0, ["_seen"])
-             .withColumn("_band", F.when(F.col("_seen") == 0, F.lit(0))
-                         .otherwise(F.ceil(F.log(4.0, F.col("_seen") + 1)).cast("int"))))
-    # Floating-point logs may land one band low; move such users up.
-    short = F.pow(F.lit(4.0), F.col("_band")) - 1 < F.col("_seen")
-    users = users.withColumn("_band", F.when(short, F.col("_band") + 1).otherwise(F.col("_band")))
-    users = reliable_checkpoint(users)
-    bands = sorted(r["_band"] for r in users.select("_band").distinct().collect())
-    parts = []
-    for band in bands:
-        subset = users.where(F.col("_band") == band).select(user_col)
-        recs = model.recommendForUserSubset(subset, k + TIE_MARGIN + 4 ** band - 1)
-        parts.append(_flatten(recs, user_col, item_col))
-    if not parts:
-        schema = f"{user_col} int, {item_col} int, score float"
-        return spark.createDataFrame([], schema)
-    flat = parts[0]
-    for p in parts[1:]:
-        flat = flat.unionByName(p)
-    return flat.join(seen.select(user_col, item_col), [user_col, item_col], "left_anti")
-
-
 def fresh_recommendations(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k games per user that the user has not rated (any part of the split)."""
     seen = run.ratings.join(run.users, "user_id").join(run.games, "game_id").select(
         "user_idx", "game_idx")
-    unseen = top_unseen(run.model, seen, k)
+    unseen = best_items(run.model, k, seen)
     named = unseen.join(run.users, "user_idx").join(run.games, "game_idx")
     ranked = top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "game_id",
@@ -228,8 +240,11 @@ def recommendations_lookup(searches: DataFrame, stored: DataFrame) -> DataFrame:
         "user_id", "rank", "game_id", "app_name", "score")
 
 
-def recommendations_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = personal_recommendations_job(spark, tables_dir)
+def recommendations_lookup_job(spark: SparkSession, tables_dir: str,
+                               stored_path: str | None = None) -> DataFrame:
+    """Lists of the searchers from the stored table; without one, it is written first."""
+    stored = (spark.read.parquet(stored_path) if stored_path
+              else personal_recommendations_job(spark, tables_dir))
     return recommendations_lookup(Store(spark, tables_dir).searches, stored)
 
 
@@ -276,13 +291,12 @@ def playtime_recommendations(play: DataFrame, k: int = TOP_K, seed: int = MODEL_
     games = rt.game_index(prefs)
     train = (prefs.join(users, "user_id").join(games, "game_id")
              .select("user_idx", "game_idx", F.log1p(F.col("minutes").cast("double")).alias("rating")))
-    blocks = _blocks(play.sparkSession)
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=True,
                 alpha=1.0, userCol="user_idx", itemCol="game_idx", ratingCol="rating",
-                coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks).fit(train)
+                coldStartStrategy="drop", numUserBlocks=ALS_BLOCKS, numItemBlocks=ALS_BLOCKS).fit(train)
     library = (play.select("user_id", "game_id").distinct()
                .join(users, "user_id").join(games, "game_id").select("user_idx", "game_idx"))
-    unseen = top_unseen(model, library, k)
+    unseen = best_items(model, k, library)
     named = unseen.join(users, "user_idx").join(games, "game_idx")
     ranked = top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "game_id", F.col("score").cast("float"))
@@ -309,19 +323,18 @@ def _scale_per_user(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
 
 
-def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K, alpha: float = 0.5,
-                           collab_pool: int = 5 * TOP_K) -> DataFrame:
+def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K,
+                           alpha: float = 0.5) -> DataFrame:
     """Per rated user, the k unrated games with the best blend of the two scores.
 
-    Collaborative candidates are the model's ``collab_pool`` best unrated
-    games; content candidates are the unrated games with a positive content
+    Collaborative candidates are all unrated games with factors; content candidates are the unrated games with a positive content
     score.  Each score is min-max scaled per user over its own candidates
     (a constant set scales to 0), a game missing from one kind counts 0 there,
     and blend = alpha x collaborative + (1 - alpha) x content.
     """
     seen = run.ratings.join(run.users, "user_id").join(run.games, "game_id").select(
         "user_idx", "game_idx")
-    collab = (top_unseen(run.model, seen, collab_pool)
+    collab = (best_items(run.model, run.games.count(), seen)
               .join(run.users, "user_idx").join(run.games, "game_idx")
               .select("user_id", "game_id", F.col("score").cast("double").alias("collab")))
     content = content_scores(run.ratings, pairs)

@@ -31,7 +31,8 @@ def utc_hour(ts: F.Column) -> F.Column:
 
 def is_late(posted_time: F.Column, logged_at: F.Column) -> F.Column:
     """Captured more than 30 days after the start of the posting day (UTC)."""
-    return F.unix_seconds(logged_at) > (F.unix_date(posted_time) + LATE_AFTER_DAYS) * SECONDS_PER_DAY
+    limit = (F.unix_date(posted_time) + LATE_AFTER_DAYS).cast("long") * SECONDS_PER_DAY
+    return F.unix_micros(logged_at) > limit * 1_000_000
 
 
 def ingest_reviews(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
