@@ -24,7 +24,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     later steps can read it without repeating the work that made it.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -116,7 +116,7 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
     """Remove the words covered by the windows that begin at ``starts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept_texts = [], []
+            removed, kept_texts, shas = [], [], []
             for text, starts in zip(batch.column(1), batch.column(2), strict=True):
                 words = text.as_py().encode().split()
                 marks = np.zeros(len(words) + 1, np.int64)
@@ -127,12 +127,14 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
                 kept = b" ".join([words[i] for i in np.flatnonzero(keep).tolist()])
                 removed.append(len(words) - int(keep.sum()))
                 kept_texts.append(kept.decode())
+                shas.append(hashlib.sha256(kept).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(removed, pa.int64()), pa.array(kept_texts, pa.string())],
-                names=["doc_id", "n_removed", "kept_text"])
+                [batch.column(0), pa.array(removed, pa.int64()), pa.array(kept_texts, pa.string()),
+                 pa.array(shas, pa.string())],
+                names=["doc_id", "n_removed", "kept_text", "kept_sha"])
 
     return texts.select("doc_id", "text", "starts").mapInArrow(
-        run, "doc_id long, n_removed long, kept_text string")
+        run, "doc_id long, n_removed long, kept_text string, kept_sha string")
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -167,8 +169,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     F.when(whole_copy, F.col("n_words")).otherwise(
                         F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
                     F.when(whole_copy, F.sha2(F.lit(""), 256))
-                    .when(F.col("n_removed") > 0, F.sha2("kept_text", 256))
-                    .otherwise(F.col("whole_sha")).alias("kept_sha256"),
+                    .otherwise(F.coalesce("kept_sha", "whole_sha")).alias("kept_sha256"),
                     F.when(whole_copy, "").otherwise(F.col("kept_text")).alias("kept_text")))
 
 
