@@ -3,12 +3,14 @@ personal bundle ranking and games often owned together."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.components import connected_components
 from ludex.operators.pairs import pairs_sharing_key
 from ludex.operators.topk import top_k_per_group
+from ludex.session import reliable_checkpoint
 from ludex.sources.store import Store
 
 TOP_K = 10
@@ -100,6 +102,66 @@ def also_played(play: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("game_id", F.col("rank").cast("int"), "other_game_id", "together")
 
 
+def bundle_price_audit(bundles: DataFrame, bundle_game: DataFrame, games: DataFrame) -> DataFrame:
+    """Bundles that cost more than their catalogue games bought one by one.
+
+    A game's list price is its smallest one; games without a price add nothing
+    and are counted in unpriced_games.
+    """
+    prices = games.groupBy("game_id").agg(F.min("price").alias("price"))
+    totals = (bundle_game.select("bundle_id", "game_id").distinct().join(prices, "game_id")
+              .groupBy("bundle_id")
+              .agg(F.sum("price").cast("decimal(17,2)").alias("list_total"),
+                   F.count("*").alias("catalogue_games"),
+                   F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_games")))
+    return (bundles.join(totals, "bundle_id")
+            .where(F.col("bundle_final_price") > F.col("list_total"))
+            .select("bundle_id", "bundle_final_price", "list_total",
+                    (F.col("bundle_final_price") - F.col("list_total")).cast("decimal(18,2)")
+                    .alias("excess"), "catalogue_games", "unpriced_games"))
+
+
+def propose_bundles(play: DataFrame, games: DataFrame, bundle_game: DataFrame,
+                    one_in: int = 50) -> DataFrame:
+    """Sets of two or more games that at least one in ``one_in`` players owns whole.
+
+    A set needs two owners at least, and none is proposed that an existing
+    bundle already holds.  The sets come from frequent-pattern growth over the
+    libraries.  Only games that are frequent by themselves enter it; there are
+    at most ``one_in`` x the mean library size of them, whatever the number of
+    players.
+    """
+    owned = reliable_checkpoint(play.select("user_id", "game_id").distinct())
+    players = owned.select("user_id").distinct().count()
+    least = max(2, -(-players // one_in))
+    common = (owned.groupBy("game_id").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+              .join(games.select("game_id"), "game_id", "left_semi"))
+    libraries = reliable_checkpoint(owned.join(common, "game_id", "left_semi").groupBy("user_id")
+                                    .agg(F.collect_list("game_id").alias("items")).select("items"))
+    # Half a player below the bound, so that rounding cannot move it.
+    support = min(1.0, (least - 0.5) / max(1, libraries.count()))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(libraries).freqItemsets
+    sets = reliable_checkpoint(
+        found.where((F.size("items") >= 2) & (F.col("freq") >= least))
+        .select(F.sort_array("items").alias("game_ids"), F.size("items").alias("size"),
+                F.col("freq").alias("owners")))
+    held = (sets.select("game_ids", "size", F.explode("game_ids").alias("game_id"))
+            .join(bundle_game.select("bundle_id", "game_id").distinct(), "game_id")
+            .groupBy("game_ids", "size", "bundle_id").agg(F.count("*").alias("n"))
+            .where(F.col("n") == F.col("size")))
+    return sets.join(held.select("game_ids"), "game_ids", "left_anti")
+
+
+def bundle_price_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return bundle_price_audit(s.bundles, s.bundle_game, s.games)
+
+
+def propose_bundles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return propose_bundles(s.play, s.games, s.bundle_game)
+
+
 def bundle_contents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return bundle_contents(s.bundles, s.bundle_game, s.games)
@@ -161,3 +223,13 @@ reach(x, y) AS (SELECT x, y FROM e UNION SELECT reach.x, e.y FROM reach JOIN e O
 g AS (SELECT x AS game_id, min(y) AS group_id FROM reach GROUP BY x)
 SELECT game_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
 """
+
+BUNDLE_PRICE_AUDIT_SQL = """
+WITH pr AS (SELECT game_id, min(price) AS price FROM games GROUP BY game_id),
+t AS (SELECT bundle_id, sum(price) AS list_total, count(*) AS catalogue_games,
+             count(*) FILTER (WHERE price IS NULL) AS unpriced_games
+      FROM (SELECT DISTINCT bundle_id, game_id FROM bundle_game) JOIN pr USING (game_id) GROUP BY bundle_id)
+SELECT bundle_id, bundle_final_price, list_total, bundle_final_price - list_total AS excess,
+       catalogue_games, unpriced_games
+FROM bundles JOIN t USING (bundle_id) WHERE bundle_final_price > list_total
+"""

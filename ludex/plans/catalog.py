@@ -20,25 +20,33 @@ def game_titles(games: DataFrame) -> DataFrame:
     return games.groupBy("game_id").agg(F.min("app_name").alias("app_name"))
 
 
-def popular_games(games: DataFrame, min_reviews: int = MIN_REVIEWS, k: int = TOP_K,
-                  nulls_first: bool = True) -> DataFrame:
-    """The k best-rated games among those with more than ``min_reviews`` reviews.
+def popular_candidates(games: DataFrame, min_reviews: int = MIN_REVIEWS,
+                       nulls_first: bool = True) -> DataFrame:
+    """Games with more than ``min_reviews`` reviews: game_id, app_name, all_rating.
 
-    Ordered by rating descending with unrated games first (the store's own
-    ordering puts NULL ratings before numbers), then game_id as a string.
-    A game listed several times counts once, with its first row in that order.
+    A game listed several times counts once, with its first row in the list's
+    order (see ``popular_games``).
     """
-    rating_order = (F.col("all_rating").desc_nulls_first() if nulls_first
-                    else F.col("all_rating").desc_nulls_last())
     null_rank = F.col("all_rating").isNotNull() if nulls_first else F.col("all_rating").isNull()
-    qualifying = games.where(F.col("all_reviews") > min_reviews)
     # First row per game in the list order, by a partial aggregate (no window).
-    best = (qualifying
+    return (games.where(F.col("all_reviews") > min_reviews)
             .groupBy("game_id")
             .agg(F.min(F.struct(null_rank.alias("n"), (-F.col("all_rating")).alias("r"),
                                 F.col("app_name").alias("a"))).alias("b"))
             .select("game_id", F.col("b.a").alias("app_name"),
                     (-F.col("b.r")).alias("all_rating")))
+
+
+def popular_games(games: DataFrame, min_reviews: int = MIN_REVIEWS, k: int = TOP_K,
+                  nulls_first: bool = True) -> DataFrame:
+    """The k best-rated games among those with more than ``min_reviews`` reviews.
+
+    Ordered by rating descending with unrated games first (the store's own
+    ordering puts NULL ratings before numbers), then game_id as a string.
+    """
+    rating_order = (F.col("all_rating").desc_nulls_first() if nulls_first
+                    else F.col("all_rating").desc_nulls_last())
+    best = popular_candidates(games, min_reviews, nulls_first)
     ranked = top_k(best, [rating_order, F.col("game_id").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "game_id", "app_name",
                          F.col("all_rating").cast("int"))
@@ -215,12 +223,14 @@ FROM (SELECT DISTINCT game_id, price, discount_price FROM games)
 WHERE price > 0 AND discount_price IS NOT NULL AND discount_price < price
 """
 
-PRICE_BAND_SUMMARY_SQL = """
-WITH g AS (SELECT game_id, min(price) AS price, max(all_rating) AS rating FROM games GROUP BY game_id)
-SELECT CASE WHEN price IS NULL THEN 'unknown' WHEN price = 0 THEN 'free'
+PRICE_BAND_CASE = """CASE WHEN price IS NULL THEN 'unknown' WHEN price = 0 THEN 'free'
             WHEN price < 5 THEN 'under_5' WHEN price < 10 THEN 'under_10'
             WHEN price < 20 THEN 'under_20' WHEN price < 40 THEN 'under_40'
-            ELSE 'from_40' END AS band,
+            ELSE 'from_40' END"""
+
+PRICE_BAND_SUMMARY_SQL = f"""
+WITH g AS (SELECT game_id, min(price) AS price, max(all_rating) AS rating FROM games GROUP BY game_id)
+SELECT {PRICE_BAND_CASE} AS band,
        count(*) AS games, count(rating) AS rated_games, avg(rating::DOUBLE) AS mean_rating
 FROM g GROUP BY 1
 """

@@ -68,17 +68,26 @@ def train_rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def fit_from_ratings(ratings: DataFrame, out_dir: str, seed: int = MODEL_SEED,
-                     train_share: float = rt.TRAIN_SHARE) -> ModelRun:
+                     train_share: float = rt.TRAIN_SHARE, rank: int = RANK,
+                     reg_param: float = REG_PARAM) -> ModelRun:
     """Dictionaries, split and model for a persisted ratings table."""
     users = publish(rt.user_index(ratings), f"{out_dir}/user_index")
     games = publish(rt.game_index(ratings), f"{out_dir}/game_index")
     split = publish(rt.split_ratings(ratings, train_share), f"{out_dir}/split_ratings")
     train = with_indexes(split.where(F.col("part") == "train"), users, games)
-    model = fit_als(train.select("user_idx", "game_idx", "rating"), seed=seed)
+    model = fit_als(train.select("user_idx", "game_idx", "rating"), seed, rank, reg_param=reg_param)
     model.write().overwrite().save(f"{out_dir}/model")
     return ModelRun(out_dir, ratings, split, users, games, model)
 
 
+def load_rating_model(spark: SparkSession, model_dir: str) -> ModelRun:
+    """A saved model with its dictionaries and the ratings it was fitted on."""
+    split, users, games = (spark.read.parquet(f"{model_dir}/{name}")
+                           for name in ("split_ratings", "user_index", "game_index"))
+    return ModelRun(model_dir, split.drop("part"), split, users, games,
+                    ALSModel.load(f"{model_dir}/model"))
+
+
 def model_factors(run: ModelRun) -> DataFrame:
     """One row per user and per game seen in training, with its factor vector."""
     users = run.model.userFactors.join(run.users, F.col("id") == F.col("user_idx")).select(
@@ -89,7 +98,7 @@ def model_factors(run: ModelRun) -> DataFrame:
 
 
 def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
-               users_for_items: bool = False) -> DataFrame:
+               users_for_items: bool = False, only: DataFrame | None = None) -> DataFrame:
     """(user_idx, game_idx, score) holding every user's top k with all ties at its end.
 
     ``seen`` (user_idx, game_idx) are pairs to leave out.  A user with n of them
@@ -98,7 +107,8 @@ def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
     last game fetched still ties with the k-th, the user asks again for four
     times as many.  Users whose factors are all zero score 0 everywhere and
     take the smallest ids without asking.  With ``users_for_items`` the roles
-    are swapped: every game's top k users.
+    are swapped: every game's top k users.  ``only`` limits the lists to the
+    users (or games) it holds.
     """
     owner, item = ("game_idx", "user_idx") if users_for_items else ("user_idx", "game_idx")
     factors, others = ((model.itemFactors, model.userFactors) if users_for_items
@@ -106,6 +116,8 @@ def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
     ask_model = model.recommendForItemSubset if users_for_items else model.recommendForUserSubset
     owners = factors.select(F.col("id").alias(owner),
                             F.forall("features", lambda x: x == 0).alias("_zero"))
+    if only is not None:
+        owners = owners.join(only, owner, "left_semi")
     if seen is None:
         owners = owners.withColumn("_seen", F.lit(0).cast("long"))
     else:
@@ -147,16 +159,21 @@ def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
         result = result.unionByName(rows.join(waiting, owner, "left_anti"))
 
 
-def personal_lists(run: ModelRun, k: int = TOP_K) -> DataFrame:
-    """Top k games per user with factors, already rated games included."""
-    flat = best_items(run.model, k)
+def personal_lists(run: ModelRun, k: int = TOP_K, user_ids: DataFrame | None = None) -> DataFrame:
+    """Top k games per user with factors, already rated games included.
+
+    With ``user_ids`` only these users are scored; NULL and unknown ids give no rows.
+    """
+    only = None if user_ids is None else run.users.join(user_ids, "user_id", "left_semi")
+    flat = best_items(run.model, k, only=only)
     named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
     return top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
 
 
-def personal_recommendations(run: ModelRun, games: DataFrame, k: int = TOP_K) -> DataFrame:
+def personal_recommendations(run: ModelRun, games: DataFrame, k: int = TOP_K,
+                             user_ids: DataFrame | None = None) -> DataFrame:
     titles = catalog.game_titles(games)
-    return personal_lists(run, k).join(titles, "game_id", "left").select(
+    return personal_lists(run, k, user_ids).join(titles, "game_id", "left").select(
         "user_id", F.col("rank").cast("int"), "game_id", "app_name",
         F.col("score").cast("float"))
 
@@ -169,6 +186,12 @@ def personal_recommendations_job(spark: SparkSession, tables_dir: str,
     return publish(recs, f"{run.out_dir}/personal_recommendations")
 
 
+def serve_saved_model(spark: SparkSession, model_dir: str, user_ids: DataFrame, games: DataFrame,
+                      k: int = TOP_K) -> DataFrame:
+    """Personal lists of the given users from the model saved in ``model_dir``; nothing is fitted."""
+    return personal_recommendations(load_rating_model(spark, model_dir), games, k, user_ids)
+
+
 def recommend_players_for_games(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k users per game with factors (the reverse list)."""
     flat = best_items(run.model, k, users_for_items=True)
@@ -327,8 +350,8 @@ def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K,
                            alpha: float = 0.5) -> DataFrame:
     """Per rated user, the k unrated games with the best blend of the two scores.
 
-    Collaborative candidates are all unrated games with factors; content candidates are the unrated games with a positive content
-    score.  Each score is min-max scaled per user over its own candidates
+    Collaborative candidates are all unrated games with factors; content
+    candidates are the unrated games with a positive content score.  Each score is min-max scaled per user over its own candidates
     (a constant set scales to 0), a game missing from one kind counts 0 there,
     and blend = alpha x collaborative + (1 - alpha) x content.
     """
