@@ -19,20 +19,26 @@ from ludex.sources.store import Store
 
 SIGNALS = ["funny", "help_score", "help_num", "recommend",
            "playtime_total_2week", "playtime_total_forever"]
+# The signals that belong to the reviewer, not to the review.
+PLAYER_SIGNALS = SIGNALS[4:]
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
 
 
+def vote_signals() -> list[F.Column]:
+    """The four signals a review row holds itself, as doubles."""
+    return [number_from_text(F.col("funny")).alias("funny"),
+            F.col("help_score").cast("double").alias("help_score"),
+            F.col("help_num").cast("double").alias("help_num"),
+            F.col("recommend").cast("int").cast("double").alias("recommend")]
+
+
 def review_signals(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """One row per review row (repeats and NULL ids kept) with six double signals."""
     players = users.select("user_id", "playtime_total_2week", "playtime_total_forever")
     joined = reviews.join(players, "user_id", "left")
     return joined.select(
-        "user_id", "game_id", "posted_time",
-        number_from_text(F.col("funny")).alias("funny"),
-        F.col("help_score").cast("double").alias("help_score"),
-        F.col("help_num").cast("double").alias("help_num"),
-        F.col("recommend").cast("int").cast("double").alias("recommend"),
+        "user_id", "game_id", "posted_time", *vote_signals(),
         F.col("playtime_total_2week").cast("double").alias("playtime_total_2week"),
         F.col("playtime_total_forever").cast("double").alias("playtime_total_forever"))
 
@@ -77,14 +83,27 @@ def ratings_from_rows(rated_rows: DataFrame) -> DataFrame:
             .agg(F.avg("row_rating").alias("rating")))
 
 
-def pair_signal_stats(signals: DataFrame) -> DataFrame:
+def pair_signal_stats(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """Per (user_id, game_id) - NULL ids included - the row count and, per
-    signal, the sum, count, minimum and maximum of its present values."""
+    signal, the sum, count, minimum and maximum of its present values.
+
+    Reviews are reduced to pairs before they meet ``users``.  The join then has
+    plain shuffles on both sides, so that a user with very many pairs can be
+    split.  A reviewer's playtimes are the same in all of a pair's rows.
+    """
     aggs = [F.count("*").alias("rows")]
-    for s in SIGNALS:
+    for s in SIGNALS[:4]:
         aggs += [F.sum(s).alias(f"{s}__sum"), F.count(s).alias(f"{s}__n"),
                  F.min(s).alias(f"{s}__min"), F.max(s).alias(f"{s}__max")]
-    return signals.groupBy("user_id", "game_id").agg(*aggs)
+    pairs = reviews.select("user_id", "game_id", *vote_signals()).groupBy("user_id", "game_id").agg(*aggs)
+    players = users.select("user_id", *[F.col(s).cast("double").alias(s) for s in PLAYER_SIGNALS])
+    stats = pairs.join(players, "user_id", "left")
+    for s in PLAYER_SIGNALS:
+        stats = stats.withColumns({
+            f"{s}__sum": F.col(s) * F.col("rows"),
+            f"{s}__n": F.when(F.col(s).isNotNull(), F.col("rows")).otherwise(0),
+            f"{s}__min": F.col(s), f"{s}__max": F.col(s)})
+    return stats.drop(*PLAYER_SIGNALS)
 
 
 def ratings_from_stats(stats: DataFrame, bounds) -> DataFrame:
@@ -107,7 +126,7 @@ def ratings_from_stats(stats: DataFrame, bounds) -> DataFrame:
 
 
 def build_ratings(reviews: DataFrame, users: DataFrame) -> DataFrame:
-    """One rating per (user, game) from a single pass over reviews joined to users.
+    """One rating per (user, game) from a single pass over reviews.
 
     The review rows are reduced to per-pair statistics in one aggregation
     (map-side partial sums, so a hot game or user is combined before the
@@ -115,7 +134,7 @@ def build_ratings(reviews: DataFrame, users: DataFrame) -> DataFrame:
     ratings from the statistics.  The statistics are checkpointed because
     both steps read them.
     """
-    stats = reliable_checkpoint(pair_signal_stats(review_signals(reviews, users)))
+    stats = reliable_checkpoint(pair_signal_stats(reviews, users))
     bounds = stats.agg(*[F.min(f"{s}__min").alias(f"{s}__min") for s in SIGNALS],
                        *[F.max(f"{s}__max").alias(f"{s}__max") for s in SIGNALS]).first()
     return ratings_from_stats(stats, bounds)

@@ -107,6 +107,11 @@ def _batch_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
+def published_batches(spark: SparkSession, root: str) -> list[int]:
+    """The ids of the completely written batches under ``root``, ascending."""
+    return _batch_ids(spark, root, "batch=")
+
+
 def snapshot_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/snapshot={batch_id:012d}"
 

@@ -5,6 +5,7 @@ import pytest
 
 from ludex.plans import (approx, bundles, catalog, content, integrity, onboarding, ratings,
                          reports, search)
+from ludex.sources.store import Store
 
 JOBS = [
     catalog.weighted_top_games_job, catalog.discount_report_job, catalog.price_band_summary_job,
@@ -47,3 +48,10 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     df = content.ContentModel.from_store(spark, sf0001).similar()
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def test_ratings_meet_users_after_aggregation(spark, sf0001):
+    s = Store(spark, sf0001)
+    stats = ratings.pair_signal_stats(s.reviews, s.users)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate [user_id")
