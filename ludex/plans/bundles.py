@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ludex.operators.components import connected_components
 from ludex.operators.pairs import pairs_sharing_key
 from ludex.operators.topk import top_k_per_group
+from ludex.plans.ratings import BUILD_RATINGS_SQL, build_ratings_job
 from ludex.session import reliable_checkpoint
 from ludex.sources.store import Store
 
@@ -177,7 +178,6 @@ def bundle_linked_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_bundles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ludex.plans.ratings import build_ratings_job
     s = Store(spark, tables_dir)
     return recommend_bundles(build_ratings_job(spark, tables_dir), s.bundles, s.bundle_game)
 
@@ -233,3 +233,13 @@ SELECT bundle_id, bundle_final_price, list_total, bundle_final_price - list_tota
        catalogue_games, unpriced_games
 FROM bundles JOIN t USING (bundle_id) WHERE bundle_final_price > list_total
 """
+
+RECOMMEND_BUNDLES_SQL = f"""
+WITH r AS ({BUILD_RATINGS_SQL}),
+m AS (SELECT DISTINCT bundle_id, game_id FROM bundle_game WHERE bundle_id IN (SELECT bundle_id FROM bundles)),
+n AS (SELECT bundle_id, count(*) AS size FROM m GROUP BY bundle_id),
+s AS (SELECT user_id, bundle_id, round(sum(rating) / any_value(size), 6) AS score
+      FROM r JOIN m USING (game_id) JOIN n USING (bundle_id) GROUP BY user_id, bundle_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, bundle_id) AS rank FROM s)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, bundle_id, score FROM k WHERE rank <= 10
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("bundle_contents", bundles.bundle_contents_job, bundles.BUNDLE_CONTENTS_SQL),
     ("bundle_ownership", bundles.bundle_ownership_job, bundles.BUNDLE_OWNERSHIP_SQL),
     ("also_played", bundles.also_played_job, bundles.ALSO_PLAYED_SQL),
+    ("recommend_bundles", bundles.recommend_bundles_job, bundles.RECOMMEND_BUNDLES_SQL),
+    ("user_feature_profile", reports.user_feature_profile_job, reports.USER_FEATURE_PROFILE_SQL),
     ("bundle_linked_groups", bundles.bundle_linked_groups_job, bundles.BUNDLE_LINKED_GROUPS_SQL),
 ]
 
