@@ -82,6 +82,15 @@ def test_approx_neighbours_keep_exact_scores_and_recall(spark, request, folder):
     assert sum(recall) / len(recall) >= 0.9
 
 
+@pytest.mark.parametrize("common_df", [2, 12, 40])
+def test_lists_do_not_depend_on_which_terms_count_as_common(spark, sf001, common_df):
+    m = content.ContentModel.from_store(spark, sf001)
+    want = m.nearest(common_df=10 ** 9).toPandas()
+    got = m.nearest(common_df=common_df).toPandas()
+    keys = ["seed_id", "rank", "game_id", "score"]
+    assert len(want) and sorted(map(tuple, got[keys].values)) == sorted(map(tuple, want[keys].values))
+
+
 def test_seeded_lists_equal_the_catalogue_lists(spark, sf001):
     m = content.ContentModel.from_store(spark, sf001)
     titles = m.games.select(F.col("app_name").alias("title")).where("title is not null").limit(25)
