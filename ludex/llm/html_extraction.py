@@ -45,8 +45,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BOILERPLATE_TAGS = frozenset("nav footer aside form header menu dialog fieldset".split())
 #: Words in class, id and role that name boilerplate, and those that name content.
 BOILERPLATE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
-    r"disqus|footer|form|header|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|"
+    r"(?i)(?<![a-z])(ads?|adsby\w*|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|"
+    r"contentinfo|cookies?|disqus|footer|form|gdpr|header|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|"
     r"repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?![a-z])")
 CONTENT_NAMES = re.compile(r"(?i)(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
 _COMMENTS = re.compile(r"(?i)comment|disqus|repl(?:y|ies)")

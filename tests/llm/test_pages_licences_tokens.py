@@ -13,7 +13,8 @@ from ludex.llm import html_extraction, licenses, token_counts
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><h2>Site name</h2><a href=/>Home</a></header><nav><ul><li><a href=/a>A b</a></li></ul></nav>
 <div class="notice">We changed our terms today, read them.</div>
-<article><header><h1>Big  &amp;amp; title</h1></header><p>First <b>bold</b> text&nbsp;here.<br>Same block.
+<div role="alert">The site is slow today, sorry for that.</div><ins class="adsbygoogle">Cheap flights for you.</ins>
+<div class="gdpr-consent">Your choices are kept for a year.</div><article><header><h1>Big  &amp;amp; title</h1></header><p>First <b>bold</b> text&nbsp;here.<br>Same block.
 <p>Be.<ul><li>one<li>two</ul><aside>Related: other things to read.</aside>
 <form>Your mail <input name=x></form><div class="ad">Buy now, it is cheap.</div><p>a &lt;b&gt; c
 <section class="comments"><article><p>Nice post, thank you for it.</p></article></section></article>
