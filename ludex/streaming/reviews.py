@@ -35,7 +35,8 @@ def is_late(posted_time: F.Column, logged_at: F.Column) -> F.Column:
     return F.unix_micros(logged_at) > limit * 1_000_000
 
 
-def ingest_reviews(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def ingest_reviews(spark: SparkSession, source: str, out_dir: str,
+                   files_per_batch: int | None = None) -> DataFrame:
     """Append valid review rows to the reviews table, quarantine the rest.
 
     Every input row is written once: each batch's output is published under
@@ -47,7 +48,7 @@ def ingest_reviews(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
         publish(result.valid, batch_dir(f"{out_dir}/reviews", batch_id))
         result.release()
 
-    run_until_caught_up(read_stream(spark, source, "reviews"), handle, f"{out_dir}/_checkpoint")
+    run_until_caught_up(read_stream(spark, source, "reviews", files_per_batch), handle, f"{out_dir}/_checkpoint")
     return read_batches(spark, f"{out_dir}/reviews", CONFORMED_REVIEWS)
 
 
@@ -60,14 +61,14 @@ def _write_changes(out_root: str):
 
 
 def review_counts_daily(spark: SparkSession, source: str, out_dir: str,
-                        compact_after: int = 20) -> DataFrame:
+                        compact_after: int = 20, files_per_batch: int | None = None) -> DataFrame:
     """On-time, late and recommending rows per game and posting day.
 
     A running aggregation whose state Spark keeps in the checkpoint; in update
     mode each batch writes only the (game, day) rows it changed.  Late rows
     are counted, never dropped, so no watermark is set.
     """
-    stream = read_stream(spark, source, "reviews").where(F.col("game_id").isNotNull())
+    stream = read_stream(spark, source, "reviews", files_per_batch).where(F.col("game_id").isNotNull())
     late = is_late(F.col("posted_time"), F.col("logged_at"))
     counts = stream.groupBy("game_id", F.col("posted_time").alias("day")).agg(
         F.count(F.when(~late, 1)).alias("on_time"), F.count(F.when(late, 1)).alias("late"),
@@ -79,9 +80,9 @@ def review_counts_daily(spark: SparkSession, source: str, out_dir: str,
 
 
 def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5,
-                   compact_after: int = 20) -> DataFrame:
+                   compact_after: int = 20, files_per_batch: int | None = None) -> DataFrame:
     """Per UTC hour of capture, the k games with the most captured reviews."""
-    stream = read_stream(spark, source, "reviews").where(F.col("game_id").isNotNull())
+    stream = read_stream(spark, source, "reviews", files_per_batch).where(F.col("game_id").isNotNull())
     counts = stream.groupBy(utc_hour(F.col("logged_at")).alias("hour"), "game_id").agg(
         F.count("*").alias("reviews"))
     run_until_caught_up(counts, _write_changes(f"{out_dir}/hourly"), f"{out_dir}/_checkpoint",
@@ -145,27 +146,34 @@ def ratings_from_sums(sums: DataFrame, ranges: DataFrame) -> DataFrame:
     return rt.ratings_from_stats(sums, ranges.first())
 
 
-def ratings_refresh(spark: SparkSession, source: str, users: DataFrame, out_dir: str) -> DataFrame:
+def ratings_refresh(spark: SparkSession, source: str, users: DataFrame, out_dir: str,
+                    compact_after: int = 20, files_per_batch: int | None = None) -> DataFrame:
     """Keep the ratings equal to a full rebuild over the reviews seen so far.
 
-    State per batch: per-pair signal sums and the global signal ranges, each
-    merged with the previous version and published under the batch id; the
-    ratings of the batch are rewritten from them.
+    State per batch: the signal sums of the pairs it changed and the global
+    signal ranges, merged with what earlier batches published.  The ratings
+    are rewritten from them, since a new extreme value rescales every one.
     """
+    keys, sums_root = ["user_id", "game_id"], f"{out_dir}/pair_sums"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         signals = rt.review_signals(batch, users)
-        sums, ranges = _pair_sums(signals), _ranges(signals)
-        prev_sums = latest_batch(spark, f"{out_dir}/pair_sums", before=batch_id)
+        new, ranges = _pair_sums(signals), _ranges(signals)
+        schema = new.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+        earlier = current_changes(spark, sums_root, keys, schema, before=batch_id)
         prev_ranges = latest_batch(spark, f"{out_dir}/ranges", before=batch_id)
-        if prev_sums is not None:
-            sums = _merge_sums(spark.read.parquet(prev_sums), sums)
         if prev_ranges is not None:
+            new = _merge_sums(earlier.join(new.select(keys), keys, "left_semi"), new)
             ranges = _merge_ranges(spark.read.parquet(prev_ranges), ranges)
-        sums = publish(sums, batch_dir(f"{out_dir}/pair_sums", batch_id))
+        changed = publish(new.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                          batch_dir(sums_root, batch_id)).drop("batch_id")
         ranges = publish(ranges, batch_dir(f"{out_dir}/ranges", batch_id))
+        sums = earlier.join(changed.select(keys), keys, "left_anti").unionByName(changed)
         publish(ratings_from_sums(sums, ranges), batch_dir(f"{out_dir}/ratings", batch_id))
+        compact_changes(spark, sums_root, keys, schema, compact_after)
 
-    run_until_caught_up(read_stream(spark, source, "reviews"), handle, f"{out_dir}/_checkpoint")
+    run_until_caught_up(read_stream(spark, source, "reviews", files_per_batch), handle,
+                        f"{out_dir}/_checkpoint")
     return _latest(spark, f"{out_dir}/ratings", "user_id string, game_id string, rating double")
 
 

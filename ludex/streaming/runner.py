@@ -116,12 +116,15 @@ def snapshot_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/snapshot={batch_id:012d}"
 
 
-def current_changes(spark: SparkSession, root: str, keys: list[str], schema) -> DataFrame:
+def current_changes(spark: SparkSession, root: str, keys: list[str], schema,
+                    before: int | None = None) -> DataFrame:
     """The current table of an update-mode output: the latest snapshot plus the
-    batches written after it, newest row per key."""
-    snapshots = _batch_ids(spark, root, "snapshot=")
+    batches written after it, newest row per key.  With ``before``, the table as
+    it was before that batch."""
+    snapshots, batches = ([b for b in _batch_ids(spark, root, kind) if before is None or b < before]
+                          for kind in ("snapshot=", "batch="))
     since = snapshots[-1] if snapshots else -1
-    later = [b for b in _batch_ids(spark, root, "batch=") if b > since]
+    later = [b for b in batches if b > since]
     parts = [batch_dir(root, b) for b in later]
     if snapshots:
         parts.insert(0, snapshot_dir(root, since))

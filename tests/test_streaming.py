@@ -5,12 +5,13 @@ from ludex.plans import ratings as rt
 from ludex.sources.conform import conform_reviews
 from ludex.sources.store import Store
 from ludex.streaming import reviews as sr
+from ludex.streaming import runner
 from ludex.streaming import searches as ss
 from tests.compare import assert_same
 
 
 def _split_source(spark, df, folder, parts=3):
-    """Write ``df`` as several files so the stream sees several batches."""
+    """Write ``df`` as several files, which streams can take one by one."""
     df.repartition(parts).write.parquet(folder)
     return folder
 
@@ -25,7 +26,7 @@ def feed(spark, sf001, tmp_path_factory):
 
 def test_ingest_equals_batch_load_and_survives_restart(spark, sf001, feed, tmp_path):
     out = str(tmp_path)
-    got = sr.ingest_reviews(spark, feed["reviews"], out)
+    got = sr.ingest_reviews(spark, feed["reviews"], out, files_per_batch=1)
     again = sr.ingest_reviews(spark, feed["reviews"], out)      # restart: nothing new
     want = conform_reviews(Store(spark, sf001).reviews).valid
     assert got.count() == want.count() == again.count()
@@ -39,13 +40,13 @@ def test_daily_counts_match_sql(spark, sf001, tmp_path):
 
 def test_daily_counts_do_not_depend_on_batches(spark, sf001, feed, tmp_path):
     one = sr.review_counts_daily(spark, f"{sf001}/reviews.parquet", f"{tmp_path}/a")
-    many = sr.review_counts_daily(spark, feed["reviews"], f"{tmp_path}/b")
+    many = sr.review_counts_daily(spark, feed["reviews"], f"{tmp_path}/b", files_per_batch=1)
     assert one.exceptAll(many.select(one.columns)).count() == 0
     assert many.select(one.columns).exceptAll(one).count() == 0
 
 
 def test_trending_matches_sql(spark, sf001, feed, tmp_path):
-    got = sr.trending_games(spark, feed["reviews"], str(tmp_path))
+    got = sr.trending_games(spark, feed["reviews"], str(tmp_path), files_per_batch=1)
     assert_same(got, sr.STREAM_TRENDING_GAMES_SQL, sf001)
 
 
@@ -54,9 +55,11 @@ def test_search_counts_match_sql(spark, sf001, feed, tmp_path):
     assert_same(got, ss.STREAM_SEARCH_COUNTS_SQL, sf001)
 
 
-def test_ratings_refresh_equals_rebuild(spark, sf001, feed, tmp_path):
+@pytest.mark.parametrize("compact_after", [2, 20])
+def test_ratings_refresh_equals_rebuild(spark, sf001, feed, tmp_path, compact_after):
     s = Store(spark, sf001)
-    got = sr.ratings_refresh(spark, feed["reviews"], s.users, str(tmp_path))
+    got = sr.ratings_refresh(spark, feed["reviews"], s.users, str(tmp_path), compact_after, files_per_batch=1)
+    assert len(runner.published_batches(spark, f"{tmp_path}/ratings")) == 3
     want = rt.build_ratings(s.reviews, s.users)
     joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
     assert joined.where(F.col("rating").isNull() | F.col("r2").isNull()).count() == 0
@@ -82,7 +85,6 @@ def test_streams_resume_after_new_files(spark, sf001, tmp_path):
 
 
 def test_compacted_outputs_read_the_same(spark, sf001, feed, tmp_path):
-    from ludex.streaming import runner
     s = Store(spark, sf001)
     src = f"{tmp_path}/src"
     half = F.xxhash64("query_id") % 2 == 0
