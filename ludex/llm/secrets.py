@@ -1,7 +1,9 @@
 """Finding credentials in texts, with a random forest against false alarms.
 
-Long tokens with digits are candidates.  Most are harmless: checksums, ids,
-paths, placeholders.  A random forest judges every candidate by its length,
+Long tokens with digits are candidates, and so is whatever is assigned to, or
+follows, a word that names a credential, however short it is and whatever
+characters it has.  Most are harmless: checksums, ids, paths, placeholders,
+the next word of a sentence.  A random forest judges every candidate by its length,
 how its characters change, how much of it is made of dictionary words, the
 path it was found under and the words beside it.  It is trained on labelled
 findings; ``starter_findings`` makes a set from stated patterns for use until
@@ -10,6 +12,8 @@ reviewed findings of one's own exist.  Only DataFrame functions and MLlib run.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +29,7 @@ _VALUE = r"([A-Za-z0-9+/_\-]{12,}={0,2})"
 
 #: Words that name a credential, and words that name harmless long values.
 SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "api-key",
-                "access_key", "auth", "bearer", "credential", "private_key")
+                "access_key", "auth", "authorization", "bearer", "credential", "private_key")
 HARMLESS_WORDS = ("commit", "sha1", "sha256", "md5", "checksum", "digest", "uuid", "revision",
                   "build", "version", "order", "invoice", "phone", "isbn", "etag", "example")
 
@@ -34,32 +38,72 @@ DICTIONARY = ("your", "here", "test", "example", "sample", "change", "user", "na
               "value", "index", "table", "page", "image", "report", "config", "default", "module",
               "function", "service", "release", "version", "update", "account", "number", "content")
 
+#: Words that often stand where a credential could, and expressions that only refer to one.
+PLAIN_WORDS = ("required", "optional", "invalid", "expired", "missing", "reset", "none", "null", "nil", "true",
+               "false", "string", "str", "int", "bool", "text", "basic", "hidden", "yes", "no", "the", "a", "an",
+               "is", "not", "and", "or", "for", "must", "see", "enter", "forgot", "undefined", "empty", "unknown")
+_EXPRESSION = r"^[$%]?[{<(\[]|^\$[A-Za-z_]+$|^[A-Za-z_][\w.]*[(\[]|^(os|process|self|config|settings|env)\.|^([*x.\-_])\2+$"
+
+#: A credential word, but not author, authentic, secretary or tokenizer.
+_CREDENTIAL = "(?i:" + "|".join(SECRET_WORDS) + ")(?!(?i:or|ent|ar|i[sz]))"
+#: The rest of a name after its last credential word, with a closing quote or bracket.
+_NAME = _CREDENTIAL + rf"(?![\w\-]*{_CREDENTIAL})[\w\-]*+[\"'`\])]*+"
+_SIGN = r"[ \t]*+(?:[=:]+>?|(?i:is|was)(?=\s+[\"'`]))\s*+"
+#: At most three words may stand between the name and the sign.
+_ASSIGNED = _NAME + rf"(?:[ \t]+(?![^\s=:]*{_CREDENTIAL})[^\s=:]{{1,20}}){{0,3}}" + _SIGN
+_FOLLOWED = _NAME + rf"\s++(?:(?i:is|was)\s++)?+(?![=:\"'`]|\S*{_CREDENTIAL}\S*[=:])"
+_QUOTED = r"\"[^\"\n]+\"|'[^'\n]+'|`[^`\n]+`"
+#: Without quotes a value ends at white space or where the next name is assigned.
+_BARE = r"[^\s&,;]*+(?:[&,;](?![\"']?[\w\-]+[\"']?[=:])[^\s&,;]*+){0,50}+"
+_ANY_VALUE = f"(?:{_QUOTED}|{_BARE})"
+
 FEATURES = ("length", "digits", "turns", "case_turns", "hex_only", "separators", "dictionary",
-            "sample_path", "secret_word", "harmless_word", "assigned")
+            "sample_path", "secret_word", "harmless_word", "assigned", "direct", "password_word", "symbols",
+            "plain_word", "expression")
 
 
 def _any(words: tuple[str, ...]) -> str:
     return "(?i)(" + "|".join(words) + ")"
 
 
+def _named(pattern: str) -> Column:
+    """Values behind a credential's name, as structs of before, token and value."""
+    whole = F.lit(f"(?=({pattern})({_ANY_VALUE}))")
+    pairs = F.zip_with(
+        F.regexp_extract_all("text", whole, F.lit(1)), F.regexp_extract_all("text", whole, F.lit(2)),
+        lambda before, token: F.struct(before.alias("before"), token.alias("token"), F.when(
+            token.rlike(f"^(?:{_QUOTED})$"), F.substring(token, F.lit(2), F.length(token) - 2)).otherwise(
+            F.rtrim(F.ltrim(token, F.lit("\"'`")), F.lit(".,;:)]}>\"'`"))).alias("value")))
+    return F.filter(pairs, lambda c: c["value"] != "")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, path, before, token, value): tokens that could hold a credential.
+    """(doc_id, path, before, token, value): whatever could be a credential.
 
-    ``before`` has the two words in front of the token.
+    ``before`` has the two words in front of a long token, or the name that a
+    value is assigned to or follows.
     """
-    words = docs.where(F.col("text").rlike(r"[A-Za-z0-9+/_\-]{12}")).select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
+    named = F.col("text").rlike(_CREDENTIAL)
+    # Long values behind a name are found by it, and not a second time as long tokens.
+    rest = F.regexp_replace("text", f"({_ASSIGNED}|{_FOLLOWED})(?:(?=[\"'`]?[^\\s\"'`]{{12}}){_ANY_VALUE})", "$1~")
+    words = docs.where(named | F.col("text").rlike(r"[A-Za-z0-9+/_\-]{12}")).select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("path"),
+        F.when(named, F.concat(_named(_ASSIGNED), _named(_FOLLOWED))).alias("named"),
+        F.split(F.when(named, rest).otherwise(F.col("text")), r"\s+").alias("words"))
     found = F.filter(
         F.transform("words", lambda w, i: F.when(
             (F.length(w) >= 12) & w.rlike(r"[0-9]") & w.rlike(_VALUE), i)),
         lambda i: i.isNotNull())
-    at = words.withColumn("hits", found).where(F.size("hits") > 0)
-    context = F.transform("hits", lambda i: F.struct(
-        F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias(
-            "before"), F.get("words", i).alias("token")))
-    rows = at.select("doc_id", "path", F.explode(context).alias("c")).select("doc_id", "path", "c.*")
-    return rows.withColumn("value", F.explode(F.regexp_extract_all("token", F.lit(_VALUE)))).where(
-        F.col("value").rlike("[0-9]"))
+    at = words.withColumn("hits", found).where((F.size("hits") > 0) | (F.size("named") > 0))
+    long_tokens = F.flatten(F.transform("hits", lambda i: F.transform(
+        F.filter(F.regexp_extract_all(F.get("words", i), F.lit(_VALUE)), lambda v: v.rlike("[0-9]")),
+        lambda v: F.struct(
+            F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias("before"),
+            F.get("words", i).alias("token"), v.alias("value")))))
+    return at.select("doc_id", "path", F.explode(F.concat(
+        long_tokens, F.coalesce("named", F.array().cast(
+            "array<struct<before: string, token: string, value: string>>")))).alias("c")).select(
+        "doc_id", "path", "c.*")
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -80,9 +124,15 @@ def with_features(findings: DataFrame) -> DataFrame:
         "separators": share(r"[/_\-]"),
         "dictionary": 1 - F.length(F.regexp_replace(value, _any(DICTIONARY), "")) / size,
         "sample_path": F.col("path").rlike(_any(("test", "example", "sample", "fixture"))).cast("double"),
-        "secret_word": beside.rlike(_any(SECRET_WORDS)).cast("double"),
+        "secret_word": beside.rlike(_CREDENTIAL).cast("double"),
         "harmless_word": beside.rlike(_any(HARMLESS_WORDS)).cast("double"),
-        "assigned": beside.rlike("[=:]\\s*[\"']?$").cast("double"),
+        "assigned": beside.rlike("[=:]>?\\s*[\"'`]?$").cast("double"),
+        "direct": beside.rlike(f"{_NAME}{_SIGN}[\"'`]?$").cast("double"),
+        "password_word": beside.rlike("(?i)pass|pwd").cast("double"),
+        # Signs at the end may belong to the sentence.
+        "symbols": share(r"[^\p{L}\p{N}\s/_.'’+\-](?=.*[\p{L}\p{N}])"),
+        "plain_word": value.rlike(f"(?i)^({'|'.join(PLAIN_WORDS + SECRET_WORDS)})$").cast("double"),
+        "expression": value.rlike(_EXPRESSION).cast("double"),
     }
     return findings.withColumns(named)
 
@@ -92,7 +142,11 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
 
     Random values in credential assignments are secrets; the same kinds of
     values named as checksums or ids, or standing alone, are not; neither are
-    numbers, identifiers and placeholders, whatever names them.
+    long numbers, identifiers and placeholders, whatever names them.  Half of
+    the findings are values of any length behind a credential's name: letters
+    alone are secret if they are assigned to it, values with digits, symbols or
+    mixed case also if they only follow it, and short numbers if they are
+    assigned to a password.  Usual words and expressions never are.
     """
     raw = F.sha2(F.concat(F.lit("finding"), F.col("id").cast("string")), 512)
     size = 14 + F.pmod(F.xxhash64("id"), F.lit(36)).cast("int")
@@ -115,12 +169,33 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         pick(SECRET_WORDS + HARMLESS_WORDS, 8))
     spaced = F.pmod("id", F.lit(5)) < 2
     sign = F.when(kind == 5, "").otherwise(pick(("=", ":"), 9))
+    # Values of any length behind a name.
+    letters = F.substring(F.translate(raw, "0123456789", "ghijklmnop"), F.lit(1), 3 + F.pmod(
+        F.xxhash64("id", F.lit(10)), F.lit(18)).cast("int"))
+    short = F.substring(mixed, F.lit(1), 6 + F.pmod(F.xxhash64("id", F.lit(11)), F.lit(12)).cast("int"))
+    symbols = F.translate(short, "abcdefghijklmABCDEFGHIJKLM", "!$#@%^&*?~!$#@%^&*?~!$#@%^")
+    form = F.pmod(F.xxhash64("id", F.lit(12)), F.lit(8))
+    password = F.pmod("id", F.lit(2)) == 0
+    behind = F.when(form < 2, letters).when(form == 2, F.concat(F.lit("k7"), short)).when(
+        form == 3, F.concat(F.lit("R"), symbols, F.lit("q"))).when(
+        form == 4, F.when(F.pmod("id", F.lit(3)) == 0, F.initcap(letters)).otherwise(letters)).when(
+        form == 5, pick(PLAIN_WORDS, 13)).when(form == 6, F.concat(
+            pick(("${", "<", "{{", "get_", "os.environ[", "self.", "$("), 14), letters, F.lit("()"))).otherwise(
+        F.substring(F.abs(F.xxhash64("id")).cast("string"), F.lit(1), 1 + F.pmod("id", F.lit(9)).cast("int")))
+    follows = (form == 4) | form.isin(2, 3, 5) & (F.pmod(F.xxhash64("id", F.lit(15)), F.lit(2)) == 0)
+    behind_name = F.when(form == 7, F.when(password, "password").otherwise("token")).otherwise(pick(SECRET_WORDS, 16))
+    before = F.concat(behind_name, F.when(follows, " ").otherwise(pick((" = ", "=", ": ", ":"), 17)))
+    quoted = ~follows & (F.pmod(F.xxhash64("id", F.lit(18)), F.lit(2)) == 0)
+    named = F.pmod(F.xxhash64("id", F.lit(19)), F.lit(2)) == 0
     return spark.range(rows).select(
         F.when(F.pmod("id", F.lit(9)) == 0, "tests/data").otherwise("src/app").alias("path"),
-        F.when(spaced, F.concat(name, F.lit(" "), sign)).otherwise("and").alias("before"),
-        F.when(spaced, F.concat(F.lit('"'), value, F.lit('"'))).otherwise(
+        F.when(named, before).when(spaced, F.concat(name, F.lit(" "), sign)).otherwise("and").alias("before"),
+        F.when(named, F.when(quoted, F.concat(F.lit('"'), behind, F.lit('"'))).otherwise(behind)).when(
+            spaced, F.concat(F.lit('"'), value, F.lit('"'))).otherwise(
             F.concat(F.when(kind == 5, "").otherwise(F.concat(name, sign)), value)).alias("token"),
-        value.alias("value"), (kind < 4).cast("double").alias("label"))
+        F.when(named, behind).otherwise(value).alias("value"),
+        F.when(named, (form < 4) | (form == 7) & password & (F.length(behind) > 3)).otherwise(
+            kind < 4).cast("double").alias("label"))
 
 
 def train_filter(findings: DataFrame, trees: int = 30, depth: int = 7) -> PipelineModel:
@@ -150,10 +225,16 @@ def scan_secrets(docs: DataFrame, model: PipelineModel,
 
 
 def redacted(docs: DataFrame, scanned: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """``docs`` with every secret found replaced in the text, longest first."""
-    found = scanned.where("n_secrets > 0").select("doc_id", F.array_sort("secrets", lambda a, b: (
-        F.length(b) - F.length(a))).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(placeholder)))
+    """``docs`` with every secret found replaced in the text, longest first.
+
+    Secrets that could be part of a longer word are replaced as whole words only.
+    """
+    literal = F.transform(F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a)), lambda s: F.concat(
+        F.when(s.rlike(r"^[\p{L}\p{N}]"), r"(?<![\p{L}\p{N}])").otherwise(""),
+        F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"),
+        F.when(s.rlike(r"[\p{L}\p{N}]$"), r"(?![\p{L}\p{N}])").otherwise("")))
+    found = scanned.where("n_secrets > 0").select("doc_id", F.array_join(literal, "|").alias("_secrets"))
+    clean = F.regexp_replace("text", F.col("_secrets"), F.lit(re.sub(r"([\\$])", r"\\\1", placeholder)))
     return docs.join(found, "doc_id", "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 
