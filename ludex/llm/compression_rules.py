@@ -3,14 +3,15 @@
 Repetitive text compresses far better than prose and random text hardly at
 all.  Every whole text, and every fixed-size chunk of it, is compressed with
 zstandard; a text is rejected when its ratio leaves the band for its length,
-or when more than a given share of its chunks leave the band for theirs.  Very
-short texts carry a large header, so their bands start low.
+or when more than a given share of its chunks leave the band for theirs.  A band
+starts just above the ratio that random letters and digits of that length reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,35 @@ REPEAT_WINDOW = 3
 _SPACES = b" \t\n\r\x0b\x0c"
 
 
+_RANDOM_SIZES = (16, 32, 64, 96, 128, 192, 256, 384, 512, 768, 1024, 2048, 4096, 16384, 65536)
+
+
+@lru_cache
+def random_ratios(level: int) -> np.ndarray:
+    """Highest ratio of random alphanumeric words at each of the lengths _RANDOM_SIZES.
+
+    Short words compress best, since more of the text is spaces.
+    """
+    rng = np.random.default_rng(7)
+    signs = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", np.uint8)
+    packer = zstandard.ZstdCompressor(level=level)
+
+    def ratio(size: int) -> float:
+        text = rng.choice(signs, size)
+        text[np.cumsum(rng.integers(2, 8, size)).clip(max=size - 1)] = 32
+        return size / len(packer.compress(text.tobytes()))
+
+    return np.array([max(ratio(size) for _ in range(40 if size < 10_000 else 5)) for size in _RANDOM_SIZES])
+
+
 @dataclass(frozen=True)
 class CompressionBands:
-    """Allowed original/compressed ratios: (bytes below which it applies, lowest, highest)."""
+    """Allowed original/compressed ratios: (bytes below which it applies, highest)."""
 
-    bands: tuple[tuple[float, float, float], ...] = (
-        (64, 0.0, 2.0), (256, 0.6, 3.0), (1024, 1.05, 3.4), (4096, 1.3, 3.8),
-        (16384, 1.4, 4.4), (65536, 1.45, 5.0), (float("inf"), 1.5, 5.5))
+    bands: tuple[tuple[float, float], ...] = (
+        (64, 2.0), (256, 3.0), (1024, 3.4), (4096, 3.8), (16384, 4.4), (65536, 5.0), (float("inf"), 5.5))
+    #: The lowest ratio allowed, as a multiple of that of random text of the same length.
+    above_random: float = 1.02
     chunk_bytes: int = 4096
     #: A text fails when more than this share of its chunks is out of band.
     bad_chunk_share: float = 0.5
@@ -38,7 +61,8 @@ class CompressionBands:
 
     def inside(self, size: int, packed: int) -> bool:
         ratio = size / packed
-        return next(low <= ratio <= high for below, low, high in self.bands if size < below)
+        lowest = self.above_random * np.interp(np.log(size), np.log(_RANDOM_SIZES), random_ratios(self.level))
+        return bool(lowest <= ratio <= next(high for below, high in self.bands if size < below))
 
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "

@@ -168,6 +168,46 @@ def test_compression_bands_reject_repetitive_and_random_text(spark, sf001):
         True, False, False]
 
 
+def test_random_words_of_any_length_are_rejected(spark):
+    import random
+    import string
+    rng = random.Random(8)
+    printable = "".join(map(chr, range(33, 127)))
+    texts = [" ".join("".join(rng.choices(signs, k=rng.randint(*size))) for _ in range(n))
+             for signs in (string.ascii_letters + string.digits, printable)
+             for size in ((2, 6), (5, 9), (9, 9)) for n in (60, 90, 200, 350, 900, 9000) for _ in range(5)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = compression_rules.compression_verdicts(df).collect()
+    assert not any(r.base_failed or r.kept for r in rows)
+
+
+def test_clean_prose_in_several_languages_is_kept(spark):
+    # Short passages written for this test.
+    texts = [
+        "The mill stood by the river for a hundred years, and nobody in the village knew who had built it. In "
+        "spring the children came to fish below the wheel, and in autumn the farmers brought their grain. When "
+        "the last miller died, his daughter closed the gate, sold the horses and moved to the city, where she "
+        "opened a small bakery that still bears the name of the river.",
+        "Die Mühle stand seit hundert Jahren am Fluss, und niemand im Dorf wusste, wer sie gebaut hatte. Im "
+        "Frühling kamen die Kinder zum Angeln, im Herbst brachten die Bauern ihr Korn. Als der letzte Müller "
+        "starb, schloss seine Tochter das Tor, verkaufte die Pferde und zog in die Stadt, wo sie eine kleine "
+        "Bäckerei eröffnete, die noch heute den Namen des Flusses trägt.",
+        "Le moulin se dressait au bord de la rivière depuis cent ans, et personne au village ne savait qui "
+        "l'avait construit. Au printemps, les enfants venaient pêcher sous la roue, et en automne les paysans "
+        "apportaient leur grain. À la mort du dernier meunier, sa fille ferma la porte, vendit les chevaux et "
+        "partit en ville, où elle ouvrit une petite boulangerie.",
+        "El molino llevaba cien años junto al río, y nadie en el pueblo sabía quién lo había construido. En "
+        "primavera los niños venían a pescar bajo la rueda, y en otoño los campesinos traían su grano. Cuando "
+        "murió el último molinero, su hija cerró la puerta, vendió los caballos y se mudó a la ciudad, donde "
+        "abrió una pequeña panadería que todavía lleva el nombre del río.",
+        "Мельница стояла у реки уже сто лет, и никто в деревне не знал, кто её построил. Весной дети приходили "
+        "ловить рыбу под колесом, а осенью крестьяне привозили зерно. Когда умер последний мельник, его дочь "
+        "закрыла ворота, продала лошадей и уехала в город, где открыла маленькую пекарню, которая до сих пор "
+        "носит имя этой реки, и каждое утро люди стоят там в очереди за тёплым хлебом."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.kept for r in compression_rules.compression_verdicts(df).collect())
+
+
 def test_labelled_good_documents_are_kept(spark, sf001):
     verdicts = compression_rules.compression_verdicts(table(spark, sf001, "documents"))
     good = verdicts.join(table(spark, sf001, "labels").where("quality = 1"), "doc_id").where(
