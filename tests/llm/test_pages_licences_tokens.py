@@ -28,6 +28,14 @@ def test_article_without_boilerplate():
                                   "a <b> c"]
 
 
+@pytest.mark.parametrize("icon", ["<svg-icon></svg-icon>", "<svg/>", '<svg class="i" />', "<button-group></button-group>",
+                                  "<title-bar></title-bar>", "<svg><path d='M0'/><text>x</text></svg>"])
+def test_icons_and_custom_elements_hide_no_text(icon):
+    page = f"<article><p>Before the icon. {icon}After the icon.</p><p>The last paragraph.</p></article>"
+    text = html_extraction.main_text(page, html_extraction.train_classifier([]))
+    assert text == "Before the icon. After the icon.\n\nThe last paragraph."
+
+
 def test_unnamed_layout_is_judged_by_its_words(spark, sf001):
     # Made-up page without any telling element.
     prose = "<p>" + "The mill stood by the river for a hundred years, and nobody knew who had built it. " * 3 + "</p>"
