@@ -1,6 +1,7 @@
 """Licence families named in texts, by a trained paragraph classifier.
 
-Every line of a text is a paragraph.  A softmax regression over its word
+Every line of a text is a paragraph; lines longer than any template are judged
+in overlapping windows, so that a notice inside them is found.  A softmax regression over its word
 n-grams (one and two words) gives the probability of each licence family and
 of "unknown".  The probabilities are calibrated on examples left out of the
 fit, and a paragraph counts only if its family is likely enough and its words
@@ -102,6 +103,38 @@ class LicenceModel:
         return family, sure, close
 
 
+#: Words in a window and between the starts of two: any template lies wholly inside one not much longer.
+WINDOWS = ((8, 2), (16, 3), (40, 7))
+
+
+def notices(words: list[str], model: LicenceModel, pairs: set[tuple[str, str]]) -> list[tuple[str, float, float]]:
+    """(family, probability, agreement) of each notice inside a long line.
+
+    Of overlapping windows the one that fits its template best counts.
+    ``pairs`` has the word pairs of all templates.
+    """
+    met = np.cumsum([0, *(p in pairs for p in zip(words, words[1:], strict=False))])
+    if met[-1] < 2:
+        return []
+    fits = []
+    for size, step in WINDOWS:
+        starts = np.append(np.arange(0, max(1, len(words) - size), step), max(0, len(words) - size))
+        ends = np.minimum(starts + size, len(words))
+        for k in np.flatnonzero(met[ends - 1] - met[starts] >= max(2, size // 5)):
+            start, end = int(starts[k]), int(ends[k])
+            piece = " ".join(words[start:end])
+            family, sure, close = model.classify(piece)
+            if family != UNKNOWN:
+                grams = ngrams(piece)
+                shared = max(len(grams & t) for t in model.templates[family])
+                fits.append((1.5 * shared - 0.5 * len(grams), sure, start, end, family, close))
+    found: list[tuple] = []
+    for fit in sorted(fits, reverse=True):
+        if all(fit[3] <= f[2] or fit[2] >= f[3] for f in found):
+            found.append(fit)
+    return [(f[4], f[1], f[5]) for f in sorted(found, key=lambda f: f[2])]
+
+
 def _examples(background: list[str], seed: int) -> list[tuple[str, str]]:
     """Templates, parts of them and templates inside other words; background lines and their mixes."""
     rng = random.Random(seed)
@@ -180,17 +213,22 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
         # A line can only agree with a template if it holds one of its word pairs.
         words = {w for t in judge.templates.values() for grams in t for g in grams if " " in g
                  for w in g.split()}
+        pairs = {tuple(g.split()) for t in judge.templates.values() for grams in t for g in grams if " " in g}
+        longest = max(len(_WORDS.findall(t)) for texts in TEMPLATES.values() for t in texts)
         for batch in batches:
             found = []
             for text in batch.column(1):
                 rows = []
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     parts = _WORDS.findall(line.lower())
-                    if 2 * sum(w in words for w in parts) >= judge.agreement * len(parts) > 0:
-                        family, sure, close = judge.classify(line)
-                        if family != UNKNOWN:
-                            rows.append({"line": number, "family": family, "probability": sure,
-                                         "agreement": close})
+                    if len(parts) > longest:
+                        named = notices(parts, judge, pairs)
+                    elif 2 * sum(w in words for w in parts) >= judge.agreement * len(parts) > 0:
+                        named = [judge.classify(line)]
+                    else:
+                        continue
+                    rows += [{"line": number, "family": family, "probability": sure, "agreement": close}
+                             for family, sure, close in named if family != UNKNOWN]
                 found.append(rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()),

@@ -100,6 +100,29 @@ def test_licences(spark, sf001, odd_docs):
     assert licenses.find_licences(odd_docs.limit(0)).count() == 0
 
 
+def test_notices_inside_long_lines(spark):
+    # Made-up paragraphs on one line, with the usual notices inside.
+    german = ("Die alte Mühle stand seit vielen Jahren am Fluss und niemand im Dorf wusste noch wer sie gebaut hatte "
+              "oder warum das große Rad sich in jedem Winter von selbst zu drehen begann wenn der Schnee kam ") * 3
+    english = ("The public is invited to read the terms of the new contract before the work is published by the city "
+               "and to use the free library in the old mill under the hill as often as they want to do so ") * 3
+    rows, want = [], {}
+    for around in (german, english):
+        want[len(rows)] = []
+        rows.append((len(rows), around))
+        for family, texts in licenses.TEMPLATES.items():
+            for text in texts:
+                want[len(rows)] = [family]
+                rows.append((len(rows), f"{around}{text} {around}"))
+    want[len(rows)] = ["Apache-2.0", "MIT"]
+    rows.append((len(rows), f"{german}Released under the MIT License. {german}Licensed under the Apache License, Version 2.0."))
+    model = licenses.train_licence_model([" ".join(german.split()[k:k + 9]) for k in range(90)] + [
+        " ".join(english.split()[k:k + 9]) for k in range(90)])
+    got = {r.doc_id: r.families for r in licenses.find_licences(
+        spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert {i: (got[i], want[i], rows[i][1][-900:][300:600]) for i in want if got[i] != want[i]} == {}
+
+
 def test_licence_model_on_held_out_examples():
     model = licenses.train_licence_model(["some plain words of a text", "the end of a story"] * 50)
     held = licenses._examples(["other words in another text", "a ship sailed away"] * 50, seed=99)
