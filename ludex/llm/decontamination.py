@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,9 +132,7 @@ def _shard_rows(ids: list[int], texts: list[str | None], bench: BenchmarkSuffixe
         names=["doc_id", "n_words", "n_hit", "items", "matches"])
 
 
-def _search(docs: DataFrame, bench: BenchmarkSuffixes) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(bench)
-
+def _search(docs: DataFrame, shared: Broadcast[BenchmarkSuffixes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids: list[int] = []
@@ -193,7 +192,7 @@ def _merged(parts: list[DataFrame]) -> DataFrame:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       benchmark_bytes: int = BENCHMARK_BYTES) -> DataFrame:
-    """One row per document with the benchmark passages it quotes.
+    """One row per row of ``docs`` with the benchmark passages it quotes, also for repeated or null ids.
 
     A passage is ``window`` consecutive words of an item, or the whole of a
     shorter item.  n_hit counts the document's words inside such passages;
@@ -202,11 +201,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     quote nothing, items without words are never found, and repeated item ids
     count once.  Only doc_id, text and item_id are read.
     """
-    parts = [_search(docs, BenchmarkSuffixes(block, window))
-             for block in _blocks(benchmark, benchmark_bytes)]
-    if not parts:
-        parts = [_search(docs, BenchmarkSuffixes([], window))]
-    return parts[0] if len(parts) == 1 else _merged([saved(p, "benchmark-hits") for p in parts])
+    share = docs.sparkSession.sparkContext.broadcast
+    blocks = [share(BenchmarkSuffixes(block, window)) for block in _blocks(benchmark, benchmark_bytes)]
+    if len(blocks) < 2:
+        return _search(docs, blocks[0] if blocks else share(BenchmarkSuffixes([], window)))
+    # Findings of several blocks are merged by a key of the row; saved, it is the same for every block.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "benchmark-docs")
+    keyed = rows.select(F.col("row").alias("doc_id"), "text")
+    merged = _merged([saved(_search(keyed, block), "benchmark-hits") for block in blocks])
+    return merged.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row").select(
+        "doc_id", "n_words", "n_hit", "items", "matches")
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

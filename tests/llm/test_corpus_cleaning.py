@@ -139,6 +139,17 @@ def test_benchmark_matches(spark, sf001, docs, block):
     assert {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
 
 
+def test_repeated_and_null_ids_keep_their_rows_for_any_benchmark_size(spark):
+    # Made-up rows with one id twice and two without an id.
+    docs = spark.createDataFrame([(1, "red boats sail home"), (1, "nothing"), (None, "two grey horses sleep"),
+                                  (None, "other words here")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "boats sail"), (2, "grey horses")], "item_id long, text string")
+    for size in (1 << 20, 5):
+        rows = decontamination.benchmark_matches(docs, bench, benchmark_bytes=size).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_hit, *r["items"]) for r in rows) == [
+            (0, 3, 0), (0, 4, 2, "2"), (1, 1, 0), (1, 4, 2, "1")]
+
+
 def test_longest_match_is_reported_once(spark, odd_docs):
     bench = spark.createDataFrame([(1, "river carried small boats past seven quiet mills while farmers "
                                        "counted sacks unlike")], "item_id long, text string")
