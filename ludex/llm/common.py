@@ -28,6 +28,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def byte_table(digits: bool) -> bytes:
+    """A table for ``bytes.translate`` after which ``split()`` gives the words of UTF-8 text.
+
+    Words are runs of letters, non-ASCII characters and, if wanted, digits; A-Z become lower case.
+    """
+    kept = [c >= 128 or chr(c).isalpha() or (digits and chr(c).isdigit()) for c in range(256)]
+    return bytes(ord(chr(c).lower()) if c < 128 and kept[c] else c if kept[c] else 32 for c in range(256))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
