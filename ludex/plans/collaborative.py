@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.operators.indexing import dense_index
+from ludex.operators.products import highest_products
 from ludex.operators.topk import top_k_per_group
 from ludex.plans import catalog, ratings as rt
-from ludex.session import new_run_dir, reliable_checkpoint
+from ludex.session import new_run_dir
 from ludex.sources.sinks import publish
 from ludex.sources.store import Store
 
@@ -97,66 +98,24 @@ def model_factors(run: ModelRun) -> DataFrame:
     return users.unionByName(games)
 
 
-def best_items(model: ALSModel, k: int, seen: DataFrame | None = None,
-               users_for_items: bool = False, only: DataFrame | None = None) -> DataFrame:
-    """(user_idx, game_idx, score) holding every user's top k with all ties at its end.
+def named_factors(factors: DataFrame, names: DataFrame, idx: str, name: str, alias: str) -> DataFrame:
+    """Factor vectors under the store's own ids instead of the model's numbers."""
+    return factors.join(names, F.col("id") == F.col(idx)).select(F.col(name).alias(alias), "features")
 
-    ``seen`` (user_idx, game_idx) are pairs to leave out.  A user with n of them
-    asks the model for k + 1 + n games; users are put in bands by n (powers of
-    four), so that long histories do not lengthen everyone's list.  Where the
-    last game fetched still ties with the k-th, the user asks again for four
-    times as many.  Users whose factors are all zero score 0 everywhere and
-    take the smallest ids without asking.  With ``users_for_items`` the roles
-    are swapped: every game's top k users.  ``only`` limits the lists to the
-    users (or games) it holds.
+
+def best_games(model: ALSModel, users: DataFrame, games: DataFrame, k: int, seen: DataFrame | None = None,
+               user_ids: DataFrame | None = None) -> DataFrame:
+    """(user_id, rank, game_id, score): every user's top k by predicted score, ties by game_id.
+
+    ``seen`` (user_id, game_id) are pairs to leave out.  With ``user_ids`` only
+    these users are scored.
     """
-    owner, item = ("game_idx", "user_idx") if users_for_items else ("user_idx", "game_idx")
-    factors, others = ((model.itemFactors, model.userFactors) if users_for_items
-                       else (model.userFactors, model.itemFactors))
-    ask_model = model.recommendForItemSubset if users_for_items else model.recommendForUserSubset
-    owners = factors.select(F.col("id").alias(owner),
-                            F.forall("features", lambda x: x == 0).alias("_zero"))
-    if only is not None:
-        owners = owners.join(only, owner, "left_semi")
-    if seen is None:
-        owners = owners.withColumn("_seen", F.lit(0).cast("long"))
-    else:
-        owners = owners.join(seen.groupBy(owner).agg(F.count("*").alias("_seen")), owner,
-                             "left").fillna(0, ["_seen"])
-    owners = reliable_checkpoint(owners)
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        return rows if seen is None else rows.join(seen.select(owner, item), [owner, item], "left_anti")
-
-    numbered = dense_index(others, "id", "_pos")
-    result = unseen(
-        owners.where("_zero").select(owner, F.explode(F.sequence(
-            F.lit(0), (F.col("_seen") + k - 1).cast("int"))).alias("_pos"))
-        .join(numbered, "_pos").select(owner, F.col("id").alias(item), F.lit(0.0).cast("float").alias("score")))
-    band = F.ceil(F.log(4.0, F.col("_seen") + 1.0) - 1e-9)
-    waiting = owners.where("NOT _zero").select(
-        owner, (F.pow(F.lit(4.0), band) + k).cast("long").alias("_ask"))
-    most = others.count()
-    while True:
-        waiting = reliable_checkpoint(waiting.withColumn("_ask", F.least("_ask", F.lit(most))))
-        asks = [r[0] for r in waiting.select("_ask").distinct().collect()]
-        if not asks:
-            return result
-        lists = None
-        for ask in asks:
-            part = ask_model(waiting.where(F.col("_ask") == ask).select(owner), ask).withColumn(
-                "_ask", F.lit(ask))
-            lists = part if lists is None else lists.unionByName(part)
-        lists = reliable_checkpoint(lists)
-        rows = unseen(lists.select(owner, F.explode("recommendations").alias("r")).select(
-            owner, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
-        kth = top_k_per_group(rows, [owner], [F.col("score").desc(), F.col(item)], k).groupBy(
-            owner).agg(F.min("score").alias("_kth"))
-        tied = (lists.where(F.col("_ask") < most).join(kth, owner)
-                .where(F.element_at("recommendations", -1)["rating"] >= F.col("_kth"))
-                .select(owner, (F.col("_ask") * 4).alias("_ask")))
-        waiting = reliable_checkpoint(tied)
-        result = result.unionByName(rows.join(waiting, owner, "left_anti"))
+    owners = named_factors(model.userFactors, users, "user_idx", "user_id", "owner")
+    if user_ids is not None:
+        owners = owners.join(user_ids.select(F.col("user_id").alias("owner")), "owner", "left_semi")
+    skip = None if seen is None else seen.select(F.col("user_id").alias("owner"), F.col("game_id").alias("item"))
+    return highest_products(owners, named_factors(model.itemFactors, games, "game_idx", "game_id", "item"),
+                            k, skip).withColumnsRenamed({"owner": "user_id", "item": "game_id"})
 
 
 def personal_lists(run: ModelRun, k: int = TOP_K, user_ids: DataFrame | None = None) -> DataFrame:
@@ -164,10 +123,7 @@ def personal_lists(run: ModelRun, k: int = TOP_K, user_ids: DataFrame | None = N
 
     With ``user_ids`` only these users are scored; NULL and unknown ids give no rows.
     """
-    only = None if user_ids is None else run.users.join(user_ids, "user_id", "left_semi")
-    flat = best_items(run.model, k, only=only)
-    named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
-    return top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
+    return best_games(run.model, run.users, run.games, k, user_ids=user_ids)
 
 
 def personal_recommendations(run: ModelRun, games: DataFrame, k: int = TOP_K,
@@ -194,11 +150,10 @@ def serve_saved_model(spark: SparkSession, model_dir: str, user_ids: DataFrame,
 
 def recommend_players_for_games(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k users per game with factors (the reverse list)."""
-    flat = best_items(run.model, k, users_for_items=True)
-    named = flat.join(run.users, "user_idx").join(run.games, "game_idx")
-    ranked = top_k_per_group(named, ["game_id"], [F.col("score").desc(), F.col("user_id").asc()], k)
-    return ranked.select("game_id", F.col("rank").cast("int"), "user_id",
-                         F.col("score").cast("float"))
+    return highest_products(
+        named_factors(run.model.itemFactors, run.games, "game_idx", "game_id", "owner"),
+        named_factors(run.model.userFactors, run.users, "user_idx", "user_id", "item"), k).select(
+        F.col("owner").alias("game_id"), "rank", F.col("item").alias("user_id"), "score")
 
 
 def recommend_players_for_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,13 +196,7 @@ def evaluate_rating_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fresh_recommendations(run: ModelRun, k: int = TOP_K) -> DataFrame:
     """Top k games per user that the user has not rated (any part of the split)."""
-    seen = run.ratings.join(run.users, "user_id").join(run.games, "game_id").select(
-        "user_idx", "game_idx")
-    unseen = best_items(run.model, k, seen)
-    named = unseen.join(run.users, "user_idx").join(run.games, "game_idx")
-    ranked = top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "game_id",
-                         F.col("score").cast("float"))
+    return best_games(run.model, run.users, run.games, k, run.ratings)
 
 
 def fresh_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,12 +266,7 @@ def playtime_recommendations(play: DataFrame, k: int = TOP_K, seed: int = MODEL_
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=True,
                 alpha=1.0, userCol="user_idx", itemCol="game_idx", ratingCol="rating",
                 coldStartStrategy="drop", numUserBlocks=ALS_BLOCKS, numItemBlocks=ALS_BLOCKS).fit(train)
-    library = (play.select("user_id", "game_id").distinct()
-               .join(users, "user_id").join(games, "game_id").select("user_idx", "game_idx"))
-    unseen = best_items(model, k, library)
-    named = unseen.join(users, "user_idx").join(games, "game_idx")
-    ranked = top_k_per_group(named, ["user_id"], [F.col("score").desc(), F.col("game_id").asc()], k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "game_id", F.col("score").cast("float"))
+    return best_games(model, users, games, k, play)
 
 
 def playtime_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,11 +299,8 @@ def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K,
     (a constant set scales to 0), a game missing from one kind counts 0 there,
     and blend = alpha x collaborative + (1 - alpha) x content.
     """
-    seen = run.ratings.join(run.users, "user_id").join(run.games, "game_id").select(
-        "user_idx", "game_idx")
-    collab = (best_items(run.model, run.games.count(), seen)
-              .join(run.users, "user_idx").join(run.games, "game_idx")
-              .select("user_id", "game_id", F.col("score").cast("double").alias("collab")))
+    collab = best_games(run.model, run.users, run.games, run.games.count(), run.ratings).select(
+        "user_id", "game_id", F.col("score").cast("double").alias("collab"))
     content = content_scores(run.ratings, pairs)
     both = (_scale_per_user(collab, "collab")
             .join(_scale_per_user(content, "content"), ["user_id", "game_id"], "full")

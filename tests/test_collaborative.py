@@ -18,37 +18,58 @@ def _factors(run):
     return users, games
 
 
-def test_personal_lists_are_true_top_k(spark, run, sf001):
+def _plain_lists(owners, items, skip=(), k=10):
+    names = sorted(items)
+    vectors = np.stack([items[n] for n in names])
+    lists = {}
+    for owner, vector in owners.items():
+        scores = (vectors @ vector).astype(np.float32)
+        free = [i for i in np.lexsort((np.arange(len(names)), -scores)) if (owner, names[i]) not in skip]
+        lists[owner] = [(names[i], float(scores[i])) for i in free[:k]]
+    return lists
+
+
+def _assert_lists(rows, owner, item, want):
+    got = {}
+    for r in rows.orderBy(owner, "rank").collect():
+        got.setdefault(r[owner], []).append((r["rank"], r[item], r["score"]))
+    assert got.keys() == {o for o, found in want.items() if found}
+    for name, found in got.items():
+        assert [r for r, *_ in found] == list(range(1, len(want[name]) + 1))
+        assert [i for _, i, _ in found] == [i for i, _ in want[name]]
+        assert [s for *_, s in found] == pytest.approx([s for _, s in want[name]], rel=1e-5, abs=1e-7)
+
+
+def test_lists_of_all_users_are_the_true_top_k(spark, run, sf001):
     from ludex.sources.store import Store
-    recs = cf.personal_recommendations(run, Store(spark, sf001).games).toPandas()
     users, games = _factors(run)
-    assert set(recs.user_id) == set(users)
-    gids = sorted(games)
-    mat = np.stack([games[g] for g in gids])
-    for uid, grp in list(recs.groupby("user_id"))[:60]:
-        scores = mat @ users[uid]
-        order = sorted(range(len(gids)), key=lambda i: (-scores[i], gids[i]))[:10]
-        grp = grp.sort_values("rank")
-        assert list(grp["rank"]) == list(range(1, len(order) + 1))
-        assert set(grp.game_id) == {gids[i] for i in order}
-        for g, s in zip(grp.game_id, grp.score):
-            exact = float(games[g] @ users[uid])
-            assert abs(s - exact) <= 1e-5 * max(1.0, abs(exact))
-
-
-def test_fresh_lists_skip_rated_games(spark, run):
-    fresh = cf.fresh_recommendations(run).toPandas()
-    rated = run.ratings.toPandas()
-    rated_pairs = set(zip(rated.user_id, rated.game_id))
-    assert not any((u, g) in rated_pairs for u, g in zip(fresh.user_id, fresh.game_id))
+    _assert_lists(cf.personal_recommendations(run, Store(spark, sf001).games), "user_id", "game_id",
+                  _plain_lists(users, games))
+    rated = {(r.user_id, r.game_id) for r in run.ratings.collect()}
+    _assert_lists(cf.fresh_recommendations(run), "user_id", "game_id", _plain_lists(users, games, rated))
+
+
+def test_lists_of_players_are_the_true_top_k(run):
     users, games = _factors(run)
-    gids = sorted(games)
-    mat = np.stack([games[g] for g in gids])
-    for uid, grp in list(fresh.groupby("user_id"))[:40]:
-        scores = mat @ users[uid]
-        cand = [i for i in range(len(gids)) if (uid, gids[i]) not in rated_pairs]
-        order = sorted(cand, key=lambda i: (-scores[i], gids[i]))[:10]
-        assert set(grp.game_id) == {gids[i] for i in order}
+    _assert_lists(cf.recommend_players_for_games(run), "game_id", "user_id", _plain_lists(games, users))
+
+
+def test_numeric_ids_tie_as_strings(spark, tmp_path):
+    # Made-up ratings: one user rated everything 0, so that all predicted scores are equal.
+    rows = [(f"u{u}", str(g), 0.0 if u == 0 else float((u * g) % 6)) for u in range(12) for g in (
+        1, 2, 3, 10, 11, 20, 100, 1000, 1001, 30, 40, 5)]
+    ratings = publish(spark.createDataFrame(rows, "user_id string, game_id string, rating double"),
+                      f"{tmp_path}/ratings")
+    fitted = cf.fit_from_ratings(ratings, str(tmp_path), train_share=1.0)
+    lists = cf.personal_lists(fitted).where("user_id = 'u0'").orderBy("rank").collect()
+    assert [r.game_id for r in lists] == sorted({g for _, g, _ in rows})[:10]
+
+
+def test_stored_lists_are_looked_up_for_searchers(spark):
+    stored = spark.createDataFrame([("a", 1, "g", "G", 2.0), ("b", 1, "g", "G", 1.0)],
+                                   "user_id string, rank int, game_id string, app_name string, score float")
+    searches = spark.createDataFrame([("a",), ("a",), (None,), ("x",)], "user_id string")
+    assert [tuple(r) for r in cf.recommendations_lookup(searches, stored).collect()] == [("a", 1, "g", "G", 2.0)]
 
 
 def test_held_out_rows_and_evaluation(spark, run):
