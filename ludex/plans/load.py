@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ludex.session import new_run_dir
 from ludex.sources import conform as cf
 from ludex.sources.sinks import is_published, publish
-from ludex.sources.store import ATTRIBUTE_TABLES, Store
+from ludex.sources.store import ATTRIBUTE_TABLES, FEATURE_TABLES, Store
 
 LOAD_ORDER = ["games", "users", "play", "reviews", "bundles", "bundle_game", *ATTRIBUTE_TABLES]
 
@@ -75,6 +75,9 @@ class Loader:
     def attributes(self) -> DataFrame:
         return cf.attributes_long({t: self.attribute(t) for t in ATTRIBUTE_TABLES})
 
+    def publishers_and_specs(self) -> DataFrame:
+        return cf.attributes_long({t: self.attribute(t) for t in FEATURE_TABLES})
+
     def _load(self, name: str) -> DataFrame:
         return self.attribute(name) if name in ATTRIBUTE_TABLES else getattr(self, name)()
 
@@ -131,6 +134,11 @@ def conform_attributes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _loader(spark, tables_dir, "conform_attributes").attributes()
 
 
+def load_publishers_specs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed publishers and specs of the conformed games."""
+    return _loader(spark, tables_dir, "publishers_specs").publishers_and_specs()
+
+
 def load_store_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "load_store")
     return Loader(spark, tables_dir, out_dir).load_all()
@@ -211,7 +219,13 @@ SELECT user_id, game_id, CAST(playtime_forever AS DECIMAL(12,0)) AS playtime_for
 FROM v WHERE (user_id, game_id) IN (SELECT (user_id, game_id) FROM v GROUP BY user_id, game_id HAVING count(*) = 1)
 """
 
-CONFORM_ATTRIBUTES_SQL = "\nUNION ALL\n".join(
-    f"""SELECT DISTINCT '{kind}' AS kind, game_id, {name} AS name FROM {t}
-        WHERE game_id IN {CONFORM_GAME_IDS_SQL} AND {name} IS NOT NULL AND length({name}) <= {limit}"""
-    for t, (kind, name, limit) in cf.ATTRIBUTE_LIMITS.items())
+
+def _attributes_sql(tables) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT DISTINCT '{kind}' AS kind, game_id, {name} AS name FROM {t}
+            WHERE game_id IN {CONFORM_GAME_IDS_SQL} AND {name} IS NOT NULL AND length({name}) <= {limit}"""
+        for t, (kind, name, limit) in cf.ATTRIBUTE_LIMITS.items() if t in tables)
+
+
+CONFORM_ATTRIBUTES_SQL = _attributes_sql(ATTRIBUTE_TABLES)
+PUBLISHERS_SPECS_SQL = _attributes_sql(FEATURE_TABLES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludex.functions.numbers import number_from_text, unit_hash
 from ludex.operators.indexing import dense_index
 from ludex.session import new_run_dir, reliable_checkpoint
-from ludex.sources.sinks import publish
+from ludex.sources.sinks import publish, register_view
 from ludex.sources.store import Store
 
 SIGNALS = ["funny", "help_score", "help_num", "recommend",
@@ -135,9 +135,13 @@ def build_ratings(reviews: DataFrame, users: DataFrame) -> DataFrame:
     both steps read them.
     """
     stats = reliable_checkpoint(pair_signal_stats(reviews, users))
-    bounds = stats.agg(*[F.min(f"{s}__min").alias(f"{s}__min") for s in SIGNALS],
-                       *[F.max(f"{s}__max").alias(f"{s}__max") for s in SIGNALS]).first()
-    return ratings_from_stats(stats, bounds)
+    return ratings_from_stats(stats, stats_bounds(stats).first())
+
+
+def stats_bounds(stats: DataFrame) -> DataFrame:
+    """One row with the minimum and maximum of every signal."""
+    return stats.agg(*[F.min(f"{s}__min").alias(f"{s}__min") for s in SIGNALS],
+                     *[F.max(f"{s}__max").alias(f"{s}__max") for s in SIGNALS])
 
 
 def build_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,6 +151,24 @@ def build_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return publish(build_ratings(s.reviews, s.users), f"{out_dir}/ratings")
 
 
+def game_rating_report(ratings: DataFrame, games: DataFrame, view: str = "ratings") -> DataFrame:
+    """Raters and mean rating of every rated game.
+
+    The ratings become a table that SQL in this session can query as ``view``;
+    the report is such a query.
+    """
+    register_view(ratings.select("user_id", "game_id", "rating"), view)
+    report = ratings.sparkSession.sql(
+        "SELECT game_id, count(*) AS raters, avg(rating) AS mean_rating FROM IDENTIFIER(:view) GROUP BY game_id",
+        args={"view": view})
+    titles = games.groupBy("game_id").agg(F.min("app_name").alias("app_name"))
+    return report.join(titles, "game_id", "left").select("game_id", "app_name", "raters", "mean_rating")
+
+
+def game_rating_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return game_rating_report(build_ratings_job(spark, tables_dir), Store(spark, tables_dir).games)
+
+
 def review_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return review_signals(s.reviews, s.users)
@@ -280,6 +302,13 @@ SELECT user_id, game_id, avg(row_rating) AS rating FROM rr
 WHERE user_id IS NOT NULL AND game_id IS NOT NULL GROUP BY user_id, game_id
 """
 
+GAME_RATING_REPORT_SQL = f"""
+WITH r AS ({BUILD_RATINGS_SQL}),
+t AS (SELECT game_id, min(app_name) AS app_name FROM games GROUP BY game_id)
+SELECT r.game_id, any_value(t.app_name) AS app_name, count(*) AS raters, avg(rating) AS mean_rating
+FROM r LEFT JOIN t ON r.game_id = t.game_id GROUP BY r.game_id
+"""
+
 USER_INDEX_SQL = f"""
 WITH r AS ({BUILD_RATINGS_SQL})
 SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user_idx

@@ -231,7 +231,8 @@ def conform_bundle_game(bundle_game: DataFrame, games: DataFrame) -> Conformed:
 
 ATTRIBUTE_LIMITS = {"tags": ("tag", "tag_name", 50), "genres": ("genre", "genre_name", 50),
                     "languages": ("language", "language_name", 100),
-                    "developers": ("developer", "developer_name", 100)}
+                    "developers": ("developer", "developer_name", 100),
+                    "publishers": ("publisher", "publisher_name", 50), "specs": ("spec", "spec_name", 50)}
 
 
 def conform_attribute(table: str, rows: DataFrame, games: DataFrame) -> Conformed:
@@ -248,7 +249,7 @@ def conform_attribute(table: str, rows: DataFrame, games: DataFrame) -> Conforme
 
 
 def attributes_long(conformed: dict[str, DataFrame]) -> DataFrame:
-    """(kind, game_id, name) over the four conformed attribute tables."""
+    """(kind, game_id, name) over conformed attribute tables."""
     frames = [df.select(F.lit(ATTRIBUTE_LIMITS[t][0]).alias("kind"), "game_id",
                         F.col(ATTRIBUTE_LIMITS[t][1]).alias("name"))
               for t, df in conformed.items()]

@@ -49,6 +49,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                                T.StructField("language_name", S)]),
     "developers": T.StructType([T.StructField("game_id", S),
                                 T.StructField("developer_name", S)]),
+    "publishers": T.StructType([T.StructField("game_id", S),
+                                T.StructField("publisher_name", S)]),
+    "specs": T.StructType([T.StructField("game_id", S), T.StructField("spec_name", S)]),
     "bundles": T.StructType([
         T.StructField("bundle_id", S), T.StructField("bundle_name", S),
         T.StructField("bundle_price", T.DecimalType(8, 2)),
@@ -77,6 +80,9 @@ ATTRIBUTE_TABLES = {
     "developers": "developer_name",
 }
 
+# Two more of the same kind, which few deliveries hold; they are loaded on their own.
+FEATURE_TABLES = {"publishers": "publisher_name", "specs": "spec_name"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["games", "users", "play", "reviews", "tags", "genres", "languages",
-          "developers", "bundles", "bundle_game", "signups", "searches"]
+          "developers", "publishers", "specs", "bundles", "bundle_game", "signups", "searches"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
