@@ -17,9 +17,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,21 @@ BLOCKS = frozenset(("address article aside blockquote body center dd details dia
                     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav "
                     "ol p pre section summary table tbody tfoot thead tr ul").split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form header menu dialog fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside header menu dialog".split())
 #: Words in class, id and role that name boilerplate, and those that name content.
 BOILERPLATE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(ads?|adsby\w*|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|"
+    r"(ads?|adsby\w*|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|disqus|footer|form|gdpr|header|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|"
-    r"repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?![a-z])")
+    r"repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)")
+#: Words that may follow in such a name, and words after which it only tells how the page is laid out.
+PLACE_NAMES = frozenset(("area bar block body bottom box col column container content group holder inner item items "
+                         "left link links list main outer page panel posts right row section text top wrap "
+                         "wrapper").split())
+STATE_NAMES = frozenset(("above after before below closed disabled enabled has hide is layout no not open show with "
+                         "without").split())
 CONTENT_NAMES = re.compile(r"(?i)(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
-_COMMENTS = re.compile(r"(?i)comment|disqus|repl(?:y|ies)")
+_COMMENTS = re.compile(r"comments?|disqus|repl(?:y|ies)")
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(slots=True)
@@ -60,16 +68,37 @@ class Block:
     side: int  # 1: inside content, -1: inside boilerplate, 0: unsaid
     linked: int
     heading: bool
+    form: int  # the outermost form around it, 0 if there is none
+
+
+@lru_cache(maxsize=100_000)
+def boilerplate_word(name: str) -> str:
+    """The word by which a whole class, id or role names boilerplate; empty if it does not.
+
+    'site-footer' and 'comment-list' do; 'has-sidebar', 'comments-open' and
+    'footer-design' speak of something else, and 'article-header' holds a title.
+    """
+    parts = [part.lower() for part in _PARTS.findall(name)]
+    if not STATE_NAMES.isdisjoint(parts):
+        return ""
+    while parts and parts[-1] in PLACE_NAMES:
+        parts.pop()
+    if not parts or not BOILERPLATE_NAMES.fullmatch(parts[-1]):
+        return ""
+    return "" if parts[-1] == "header" and CONTENT_NAMES.search(name) else parts[-1]
 
 
 def _side(tag: str, names: str, above: tuple[int, bool, bool]) -> tuple[int, bool, bool]:
     """(side, whether it is final, whether inside an article) of a new element."""
     side, final, inside = above
     own = tag in ("article", "main")
-    if tag in ("html", "body") or (side < 0 and final):
+    if tag in ("html", "body", "form") or (side < 0 and final):
         return above
-    if names and BOILERPLATE_NAMES.search(names) and tag != "main":
-        return -1, final or bool(_COMMENTS.search(names)), inside
+    said = [word for word in map(boilerplate_word, names.split()) if word]
+    comments = any(map(_COMMENTS.fullmatch, said))
+    # An article's own name rules it out only if it is a reader's comment.
+    if comments or (said and not own):
+        return -1, final or comments, inside
     if tag in BOILERPLATE_TAGS and not (tag == "header" and inside):
         return -1, True, inside
     if own and not (inside and side < 0):
@@ -93,7 +122,8 @@ def page_blocks(page: str) -> list[Block]:
             tag, _, state = stack[-1]
             home = next((e for e in reversed(stack) if e[0] in BLOCKS), stack[0])
             outer = next((e for e in reversed(stack) if e[0] in BLOCKS and e is not home), stack[0])
-            blocks.append(Block(text, outer[1], state[0], linked, home[0][:1] == "h" and home[0][1:].isdigit()))
+            blocks.append(Block(text, outer[1], state[0], linked, home[0][:1] == "h" and home[0][1:].isdigit(),
+                                next((e[1] for e in stack if e[0] == "form"), 0)))
         texts.clear()
         linked = 0
 
@@ -127,11 +157,23 @@ def page_blocks(page: str) -> list[Block]:
                 close(tag)
             number += 1
             links += tag == "a"
-            names = " ".join(_NAMES.findall(match[4])) if match[4] else ""
+            names = " ".join(n.strip("\"'") for n in _NAMES.findall(match[4])) if match[4] else ""
             stack.append((tag, number, _side(tag, names, stack[-1][2])))
     if at < len(page):
         texts.append(html.unescape(page[at:]))
     flush()
+    return _without_forms(blocks)
+
+
+def _without_forms(blocks: list[Block]) -> list[Block]:
+    """Blocks in forms are boilerplate, unless the form is wrapped around the page's text."""
+    sizes = Counter()
+    for block in blocks:
+        if block.side >= 0:
+            sizes[block.form] += len(block.text)
+    for block in blocks:
+        if block.form and 2 * sizes[block.form] <= sizes.total():
+            block.side = -1
     return blocks
 
 

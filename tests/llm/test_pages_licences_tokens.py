@@ -36,6 +36,22 @@ def test_icons_and_custom_elements_hide_no_text(icon):
     assert text == "Before the icon. After the icon.\n\nThe last paragraph."
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post has-sidebar">{}</article>', '<article class="post comments-open">{}</article>',
+    '<article class="category-menu-design">{}</article>', '<article id="form-follows-function">{}</article>',
+    '<div class="comments-enabled"><article>{}</article></div>', '<form id="aspnetForm"><article>{}</article></form>',
+    '<form id="aspnetForm"><div class="content">{}</div></form>', '<main class="no-footer">{}</main>',
+    '<div class="sidebar-layout"><div class="article-header">{}</div></div>'])
+def test_names_that_only_mention_boilerplate_hide_no_article(page):
+    # A made-up article in the page, with real boilerplate around it.
+    blocks = ["The mill by the river", "The mill stood by the river for a hundred years, and nobody knew who built it.",
+              "In the end it was sold, and the new owner had it painted white."]
+    inner = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{b}</p>" for b in blocks[1:])
+    page = ('<body><div class="site-footer"><p>All rights reserved by the owner.</p></div>' + page.format(inner)
+            + '<ol class="comment-list"><li>Nice post, thank you for it.</li></ol></body>')
+    assert html_extraction.main_text(page, html_extraction.train_classifier([])) == "\n\n".join(blocks)
+
+
 def test_unnamed_layout_is_judged_by_its_words(spark, sf001):
     # Made-up page without any telling element.
     prose = "<p>" + "The mill stood by the river for a hundred years, and nobody knew who had built it. " * 3 + "</p>"
