@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -202,13 +203,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     count once.  Only doc_id, text and item_id are read.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    blocks = [share(BenchmarkSuffixes(block, window)) for block in _blocks(benchmark, benchmark_bytes)]
-    if len(blocks) < 2:
-        return _search(docs, blocks[0] if blocks else share(BenchmarkSuffixes([], window)))
+    blocks = _blocks(benchmark, benchmark_bytes)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return _search(docs, share(BenchmarkSuffixes(first, window)))
     # Findings of several blocks are merged by a key of the row; saved, it is the same for every block.
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "benchmark-docs")
     keyed = rows.select(F.col("row").alias("doc_id"), "text")
-    merged = _merged([saved(_search(keyed, block), "benchmark-hits") for block in blocks])
+    found = []
+    for block in chain((first, second), blocks):  # one block is held at a time
+        suffixes = share(BenchmarkSuffixes(block, window))
+        found.append(saved(_search(keyed, suffixes), "benchmark-hits"))
+        suffixes.destroy()
+    merged = _merged(found)
     return merged.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row").select(
         "doc_id", "n_words", "n_hit", "items", "matches")
 

@@ -1,11 +1,13 @@
 """Licence families named in texts, by a trained paragraph classifier.
 
-Every line of a text is a paragraph; lines longer than any template are judged
-in overlapping windows, so that a notice inside them is found.  A softmax regression over its word
+Every line of a text is a paragraph, judged in overlapping windows, so that a
+notice inside it is found.  A softmax regression over its word
 n-grams (one and two words) gives the probability of each licence family and
 of "unknown".  The probabilities are calibrated on examples left out of the
 fit, and a paragraph counts only if its family is likely enough and its words
-also agree with one of that family's templates.
+also agree with one of that family's templates, including what sets that
+template apart from other families.  A relative of a family, such as another
+public licence, is therefore unknown.
 """
 
 from __future__ import annotations
@@ -53,6 +55,28 @@ TEMPLATES = {
                  "Licensed under CC BY-SA 4.0."),
     "CC-BY-NC": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                  "License.", "Licensed under CC BY-NC 4.0."),
+    "CC-BY-ND": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+                 "License.", "Licensed under CC BY-ND 4.0."),
+    "CC-BY-NC-SA": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License.", "Licensed under CC BY-NC-SA 4.0."),
+    "CC-BY-NC-ND": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License.", "Licensed under CC BY-NC-ND 4.0."),
+    "CC0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work.", "Released under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0"),
+    "AGPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation",
+             "Licensed under the GNU Affero General Public License, version 3.",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted", "Released under the ISC License.", "SPDX-License-Identifier: ISC"),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0", "Licensed under the Eclipse Public License 2.0.",
+                "SPDX-License-Identifier: EPL-2.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",
+                  "Released under the Unlicense.", "SPDX-License-Identifier: Unlicense"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",
+                "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license", "SPDX-License-Identifier: BSL-1.0"),
 }
 
 #: Sentences with licence words that grant nothing.
@@ -79,6 +103,8 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     templates: dict[str, list[set[str]]]
+    #: Of each template the n-grams that no other family has.
+    marks: dict[str, list[set[str]]]
     temperature: float = 1.0
     least: float = 0.5
     agreement: float = 0.6
@@ -96,31 +122,34 @@ class LicenceModel:
         odds = np.exp(odds - odds.max())
         best = int(odds.argmax())
         family, sure = self.families[best], float(odds[best] / odds.sum())
-        close = max((len(grams & t) / max(1, min(len(grams), len(t)))
-                     for t in self.templates.get(family, [])), default=0.0)
+        close = max((len(grams & t) / max(1, min(len(grams), len(t))) for t, own in zip(
+            self.templates.get(family, []), self.marks.get(family, []), strict=True)
+            if 2 * len(grams & own) >= len(own)), default=0.0)
         if family == UNKNOWN or sure < self.least or close < self.agreement:
             return UNKNOWN, sure, close
         return family, sure, close
 
 
-#: Words in a window and between the starts of two: any template lies wholly inside one not much longer.
+#: Words in a window and between the starts of two: a notice lies wholly inside one not much longer.
 WINDOWS = ((8, 2), (16, 3), (40, 7))
 
 
 def notices(words: list[str], model: LicenceModel, pairs: set[tuple[str, str]]) -> list[tuple[str, float, float]]:
-    """(family, probability, agreement) of each notice inside a long line.
+    """(family, probability, agreement) of each notice inside a line.
 
     Of overlapping windows the one that fits its template best counts.
     ``pairs`` has the word pairs of all templates.
     """
     met = np.cumsum([0, *(p in pairs for p in zip(words, words[1:], strict=False))])
-    if met[-1] < 2:
+    if met[-1] < min(2, len(words) - 1):
         return []
     fits = []
-    for size, step in WINDOWS:
+    for k, (size, step) in enumerate(WINDOWS):
+        if k and WINDOWS[k - 1][0] >= len(words):
+            break  # the last window was the whole line
         starts = np.append(np.arange(0, max(1, len(words) - size), step), max(0, len(words) - size))
         ends = np.minimum(starts + size, len(words))
-        for k in np.flatnonzero(met[ends - 1] - met[starts] >= max(2, size // 5)):
+        for k in np.flatnonzero(met[ends - 1] - met[starts] >= min(max(2, size // 5), len(words) - 1)):
             start, end = int(starts[k]), int(ends[k])
             piece = " ".join(words[start:end])
             family, sure, close = model.classify(piece)
@@ -161,9 +190,11 @@ def train_licence_model(background: list[str], seed: int = 3, rounds: int = 300)
     templates = {f: [ngrams(t) for t in texts] for f, texts in TEMPLATES.items()}
     # Only n-grams of licence-like texts get weights of their own.
     grams = sorted(set().union(*(g for t in templates.values() for g in t), *map(ngrams, NOT_LICENCES)))
+    marks = {f: [t.difference(*(x for other, found in templates.items() if other != f for x in found)) for t in texts]
+             for f, texts in templates.items()}
     families = [*TEMPLATES, UNKNOWN]
     model = LicenceModel(families, {g: i for i, g in enumerate(grams)},
-                         np.zeros((len(grams) + 1, len(families))), np.zeros(len(families)), templates)
+                         np.zeros((len(grams) + 1, len(families))), np.zeros(len(families)), templates, marks)
     x = np.zeros((len(made), len(grams) + 1))
     y = np.zeros((len(made), len(families)))
     for row, (line, family) in enumerate(made):
@@ -194,7 +225,8 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     ``paragraphs`` has the line number, family, probability and agreement with
     the closest template.  Null and empty texts name no licence.  Without a
     ``model`` one is fitted, with lines of at most SAMPLE_DOCS documents, chosen
-    by a hash of doc_id, as background.  Only doc_id and text are read.
+    by a hash of doc_id, as background: the first 20 lines of each, up to 400
+    characters of a line and SAMPLE_LINES in all.  Only doc_id and text are read.
     """
     if model is None:
         chosen = [r[0] for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
@@ -210,25 +242,17 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = shared.value
-        # A line can only agree with a template if it holds one of its word pairs.
-        words = {w for t in judge.templates.values() for grams in t for g in grams if " " in g
-                 for w in g.split()}
+        # A notice has word pairs of its template.
         pairs = {tuple(g.split()) for t in judge.templates.values() for grams in t for g in grams if " " in g}
-        longest = max(len(_WORDS.findall(t)) for texts in TEMPLATES.values() for t in texts)
         for batch in batches:
             found = []
             for text in batch.column(1):
                 rows = []
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     parts = _WORDS.findall(line.lower())
-                    if len(parts) > longest:
-                        named = notices(parts, judge, pairs)
-                    elif 2 * sum(w in words for w in parts) >= judge.agreement * len(parts) > 0:
-                        named = [judge.classify(line)]
-                    else:
-                        continue
+                    named = notices(parts, judge, pairs) if parts else []
                     rows += [{"line": number, "family": family, "probability": sure, "agreement": close}
-                             for family, sure, close in named if family != UNKNOWN]
+                             for family, sure, close in named]
                 found.append(rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()),

@@ -13,6 +13,7 @@ Only document ids, sizes and word positions move until texts are asked for.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ from ludex.llm.common import read_table, saved
 from ludex.operators.indexing import dense_index
 
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
 @dataclass(frozen=True)
 class MixPlan:
     #: Weights of the sources in code-point order, repeated as often as needed.
@@ -40,9 +44,12 @@ class MixPlan:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size): words are runs of characters other than ASCII white space."""
+    """(doc_id, source, size): words are runs of characters other than ASCII white space.
+
+    Rows with one doc_id are one document.
+    """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    return docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).alias("size"))
+    return docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).alias("size")).dropDuplicates(["doc_id"])
 
 
 def source_targets(sized: DataFrame, plan: MixPlan) -> DataFrame:
@@ -177,31 +184,40 @@ def mix_sources(sized: DataFrame, targets: DataFrame, plan: MixPlan) -> DataFram
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The spans of a mix with their text: shard, slot, at, doc_id, source, text."""
+    """The spans of a mix with their text: shard, slot, at, doc_id, source, text.
+
+    A span keeps the white space behind its words, and a document's first span also that before
+    them, so that the spans of a document join to its text as it was.
+    """
     spans = mix.groupBy("doc_id").agg(
         F.collect_list(F.struct("shard", "slot", "at", "from_word", "n_words")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, source, text, cuts in zip(*batch.columns, strict=True):
-                words = text.as_py().encode().split()
-                cuts = cuts.as_py()
+                data, cuts = text.as_py().encode(), cuts.as_py()
+                starts = [m.start() for m in _WORD.finditer(data)] + [len(data)]
+                starts[0] = 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([c[k] for c in cuts], pa.int64()) for k in ("shard", "slot", "at")]
                     + [pa.array([doc_id.as_py()] * len(cuts), pa.int64()),
                        pa.array([source.as_py()] * len(cuts), pa.string()),
-                       pa.array([b" ".join(words[c["from_word"]:c["from_word"] + c["n_words"]])
-                                 .decode() for c in cuts], pa.string())],
+                       pa.array([data[starts[c["from_word"]]:starts[c["from_word"] + c["n_words"]]].decode()
+                                 for c in cuts], pa.string())],
                     names=["shard", "slot", "at", "doc_id", "source", "text"])
 
-    return docs.select("doc_id", "source", "text").join(spans, "doc_id").select(
+    return docs.select("doc_id", "source", "text").join(spans, "doc_id").dropDuplicates(["doc_id"]).select(
         "doc_id", "source", "text", "spans").mapInArrow(
         run, "shard long, slot long, at long, doc_id long, source string, text string")
 
 
 def mixed_corpus(docs: DataFrame, plan: MixPlan | None = None) -> DataFrame:
-    """Mix ``docs`` and return the text of every span in its shard and slot."""
+    """Mix ``docs`` and return the text of every span in its shard and slot.
+
+    Documents without an id appear under a number made from their source and text.
+    """
     plan = plan or MixPlan()
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("source", "text")))
     sized = saved(sized_documents(docs), "mix-sizes")
     return mixed_texts(docs, mix_sources(sized, source_targets(sized, plan), plan))
 
@@ -210,7 +226,8 @@ def document_shares(docs: DataFrame, plan: MixPlan | None = None) -> DataFrame:
     """One row per document: doc_id, size, source_size, target and the words taken.
 
     Null texts have size 0 and are never taken; documents without a source form
-    a source of their own, which comes last.  An empty table gives no rows.
+    a source of their own, which comes last.  Rows that repeat a doc_id, and all rows without
+    one, are one document.  An empty table gives no rows.
     """
     plan = plan or MixPlan()
     sized = saved(sized_documents(docs), "mix-sizes")

@@ -144,25 +144,27 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the words left, joined by one space; it is null where nothing was removed
     (the document's own text stands).  Null texts have no words.  Windows are
     judged on the input, so the result does not depend on any order of removal.
+    Equal rows each get a row, and are no earlier copies of each other.
     Only doc_id and text are read; other columns are ignored.
     """
     scanned = saved(_scan(docs, window), "passage-anchors")
     copies = scanned.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
     anchors = scanned.select("doc_id", "digest", F.posexplode("anchors").alias("at", "anchor"))
-    shared = (anchors.groupBy("anchor")
+    # Written tables join with plain shuffles, so that a very common passage can be split.
+    shared = saved(anchors.groupBy("anchor")
               .agg(F.min(F.xxhash64("digest")).alias("low"), F.max(F.xxhash64("digest")).alias("high"))
-              .where("low <> high").select("anchor"))
+              .where("low <> high").select("anchor"), "passage-shared")
     # The first of several copies stands for all of them.
     later = scanned.join(copies, "digest").where("doc_id > first_doc").select("doc_id")
     marked = (anchors.join(shared, "anchor").groupBy("doc_id")
               .agg(F.collect_list("at").alias("shared")).join(later, "doc_id", "left_anti"))
     texts = saved(docs.select("doc_id", "text").join(marked, "doc_id"), "passage-texts")
     windows = saved(_windows(texts, window), "passage-windows")
-    first = (windows.groupBy("passage")
-             .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    first = saved(windows.groupBy("passage").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"), "passage-first")
     repeats = (windows.join(first, "passage").where("doc_id > low")
                .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-    cut = _cut(texts.join(repeats, "doc_id"), window)
+    cut = _cut(texts.join(repeats, "doc_id"), window).dropDuplicates(["doc_id"])
     whole_copy = (F.col("first_doc") < F.col("doc_id")) & (F.col("n_words") >= window)
     return (scanned.drop("anchors").join(copies, "digest").join(cut, "doc_id", "left")
             .select("doc_id", "n_words",

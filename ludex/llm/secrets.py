@@ -284,19 +284,21 @@ def scan_secrets(docs: DataFrame, model: PipelineModel,
         F.coalesce("secrets", F.array().cast("array<string>")).alias("secrets"))
 
 
-def redacted(docs: DataFrame, scanned: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redacted(docs: DataFrame, scanned: DataFrame, placeholder: str = PLACEHOLDER,
+             key: str = "doc_id") -> DataFrame:
     """``docs`` with every secret found replaced in the text, longest first.
 
     Secrets that could be part of a longer word are replaced as whole words only.
+    ``key`` is the column that both tables share.
     """
     pattern = "_".join(("secrets", *docs.columns))  # no column of ``docs`` can have this name
     literal = F.transform(F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a)), lambda s: F.concat(
         F.when(s.rlike(r"^[\p{L}\p{N}]"), r"(?<![\p{L}\p{N}])").otherwise(""),
         F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"),
         F.when(s.rlike(r"[\p{L}\p{N}]$"), r"(?![\p{L}\p{N}])").otherwise("")))
-    found = scanned.where("n_secrets > 0").select("doc_id", F.array_join(literal, "|").alias(pattern))
+    found = scanned.where("n_secrets > 0").dropDuplicates([key]).select(key, F.array_join(literal, "|").alias(pattern))
     clean = F.regexp_replace("text", F.col(pattern), F.lit(re.sub(r"([\\$])", r"\\\1", placeholder)))
-    return docs.join(found, "doc_id", "left").withColumn(
+    return docs.join(found, key, "left").withColumn(
         "text", F.when(F.col(pattern).isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 
 

@@ -184,9 +184,10 @@ def source_distances(corpus: WordCounts) -> DataFrame:
 def standout_terms(corpus: WordCounts, k: int = TOP_TERMS) -> DataFrame:
     """(lang, source, term, value, rank): the words that set a source apart from its language."""
     def share(count: str, total: str) -> Column:
-        # Decimals keep the product exact; DIV gives a whole number.
-        return F.expr(f"1 + (CAST({SCALE} AS DECIMAL(10, 0)) * CAST({count} + 2 AS DECIMAL(19, 0))) "
-                      f"DIV ({total} + 2 * words)")
+        # Decimals keep the product exact where it doesn't fit a long; DIV gives a whole number.
+        whole = f"({total} + 2 * words)"
+        return F.expr(f"1 + CASE WHEN {count} < {SCALE} THEN ({SCALE} * ({count} + 2)) DIV {whole} ELSE "
+                      f"(CAST({SCALE} AS DECIMAL(10, 0)) * CAST({count} + 2 AS DECIMAL(19, 0))) DIV {whole} END")
 
     priced = corpus.words.join(corpus.groups, ["lang", "source"]).select(
         "lang", "source", "term", share("count", "total").alias("p"), share("lang_count", "lang_total").alias("q"))

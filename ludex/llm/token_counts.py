@@ -10,6 +10,7 @@ last separators, so no task needs more than one record.
 from __future__ import annotations
 
 import base64
+import re
 import os
 from collections.abc import Iterator
 
@@ -27,13 +28,17 @@ PADDING = 0xFFFF
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_LONG_SPACE = re.compile(r"(\s{100000})")
+
+
 def write_token_files(docs: DataFrame, ranks_file: str, path: str,
                       record_bytes: int = RECORD_BYTES) -> None:
     """Tokenise the texts into flat files under ``path``, one per task.
 
     ``ranks_file`` has a tokenizer's merge ranks (base64 token and rank on each
     line, under 65,534 of them).  Every file is padded to whole records.  Null
-    and empty texts become documents of no tokens.
+    and empty texts become documents of no tokens.  White space is encoded in
+    parts where more than 100,000 characters of it stand together.
     """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
@@ -47,7 +52,8 @@ def write_token_files(docs: DataFrame, ranks_file: str, path: str,
         for batch in batches:
             rows = []
             for text in batch.column(0):
-                ids = np.array(coder.encode_ordinary(text.as_py() or ""), np.int64) + 1
+                parts = _LONG_SPACE.split(text.as_py() or "")
+                ids = np.array([i for part in parts if part for i in coder.encode_ordinary(part)], np.int64) + 1
                 rows.append(ids.astype("<u2").tobytes())
                 written += len(rows[-1]) + 2
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["value"])

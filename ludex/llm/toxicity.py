@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.numbers import unit_hash
 from ludex.llm.common import read_table, saved
-from ludex.operators.topk import top_k_per_group
 
 #: Labelled documents of each class that the model learns from, chosen by a hash.
 SAMPLE_ROWS = 10_000
@@ -160,14 +160,16 @@ def train_toxicity(examples: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds:
                    depth: int = 4) -> ToxicityModel | None:
     """Fit on rows of doc_id, text and toxic (0 or 1; others are left out).
 
-    At most ``sample_rows`` documents of each class are used.  Without examples of both
+    About ``sample_rows`` documents of each class are used, if it has more.  Without examples of both
     classes there is no model.
     """
     known = examples.where(F.col("toxic").isin(0, 1)).select(
-        "doc_id", F.col("toxic").cast("double").alias("label"), F.xxhash64("doc_id", "text").alias("place"), "text")
-    chosen = saved(top_k_per_group(known, ["label"], [F.col("place"), F.col("doc_id")], sample_rows).withColumn(
-        "fold", F.pmod(F.row_number().over(Window.partitionBy("label").orderBy("place", "doc_id")), F.lit(
-            FOLDS)).cast("int")).drop("rank", "place"), "toxicity-examples")
+        "doc_id", F.col("toxic").cast("double").alias("label"), "text")
+    share = F.lit(1.0)
+    for label, count in known.groupBy("label").count().collect():
+        share = F.when(F.col("label") == label, min(1.0, sample_rows / count)).otherwise(share)
+    chosen = saved(known.where(unit_hash(1, F.col("doc_id")) < share).withColumn(
+        "fold", F.floor(unit_hash(2, F.col("doc_id")) * FOLDS).cast("int")), "toxicity-examples")
     if chosen.select("label").distinct().count() < 2:
         return None
     lexicons = learn_lexicons(chosen)

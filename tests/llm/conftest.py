@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 #: Texts made up for the tests: nulls, empty texts, copies, long and non-Latin ones.
@@ -23,3 +25,8 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return odd_docs.limit(0)
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"

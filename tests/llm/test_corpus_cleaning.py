@@ -232,3 +232,17 @@ def test_empty_table(spark, no_docs):
                    decontamination.benchmark_matches(no_docs, bench),
                    compression_rules.compression_verdicts(no_docs)):
         assert result.count() == 0
+
+
+def test_equal_rows_each_keep_their_own_result(spark, odd_docs):
+    once = {r.doc_id: r for r in repeated_passages.repeated_passages(odd_docs).collect()}
+    twice = repeated_passages.repeated_passages(odd_docs.union(odd_docs)).collect()
+    assert len(twice) == 2 * len(once) and all(r == once[r.doc_id] for r in twice)
+
+
+def test_benchmark_blocks_agree_with_one(spark, sf001):
+    docs, bench = table(spark, sf001, "documents").limit(200), table(spark, sf001, "benchmark")
+    columns = ("doc_id", "n_words", "n_hit", "items")
+    whole, parts = (sorted(map(tuple, decontamination.benchmark_matches(docs, bench, benchmark_bytes=n).select(
+        *columns).collect())) for n in (2_000_000, 3000))
+    assert whole == parts

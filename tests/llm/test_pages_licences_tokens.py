@@ -139,6 +139,22 @@ def test_notices_inside_long_lines(spark):
     assert {i: (got[i], want[i], rows[i][1][-900:][300:600]) for i in want if got[i] != want[i]} == {}
 
 
+def test_notices_in_lines_of_every_length_and_relatives(spark):
+    # Made-up lines, and notices of licences that no family covers.
+    words = ("Die alte Mühle stand seit vielen Jahren am Fluss und niemand im Dorf wusste noch wer sie gebaut hatte oder "
+             "warum das große Rad sich in jedem Winter drehte").split() * 5
+    rows = [("MIT", " ".join(words[:n // 2] + ["Released under the MIT License."] + words[:n - n // 2])) for n in range(95)]
+    rows += [(family, text) for family, texts in licenses.TEMPLATES.items() for text in texts]
+    rows += [(None, text) for text in (
+        "Licensed under the European Union Public Licence, version 1.2.", "Released under the Zlib License.",
+        "Licensed under the Common Development and Distribution License, version 1.0.",
+        "Released under the Artistic License 2.0.", "SPDX-License-Identifier: OFL-1.1")]
+    model = licenses.train_licence_model([" ".join(words[k:k + 9]) for k in range(90)])
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licenses.find_licences(df, model).collect()}
+    assert {i: (got[i], row) for i, row in enumerate(rows) if got[i] != [row[0]] * (row[0] is not None)} == {}
+
+
 def test_licence_model_on_held_out_examples():
     model = licenses.train_licence_model(["some plain words of a text", "the end of a story"] * 50)
     held = licenses._examples(["other words in another text", "a ship sailed away"] * 50, seed=99)
@@ -147,6 +163,14 @@ def test_licence_model_on_held_out_examples():
     assert model.classify("He lost his driver's license at MIT.")[0] == licenses.UNKNOWN
 
 
+def test_very_long_white_space_is_counted(spark, scratch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([("a" + " " * 2_000_000 + "b",), ("a b",)], "text string")
+    token_counts.write_token_files(docs, ranks, f"{scratch}/files")
+    counts = sorted(r.n_tokens for r in token_counts.count_tokens(spark, f"{scratch}/files").collect())
+    assert len(counts) == 2 and counts[0] == 2 and 2 < counts[1] <= 2_000_002
+
+
 @pytest.mark.parametrize("record", [64, 4096, 1 << 18])
 def test_token_counts(spark, odd_docs, scratch, record):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
