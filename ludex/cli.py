@@ -15,12 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.plans import (approx, bundles, catalog, collaborative, content, insights, integrity,
-                         load, model_selection, onboarding, ratings, refresh, reports, search)
+                         load, merging, model_selection, neighbours, onboarding, ratings, refresh, reports,
+                         search, suggestions)
 from ludex.streaming import reviews as review_streams
 from ludex.streaming import searches as search_streams
 
 _MODULES = [catalog, search, reports, bundles, ratings, collaborative, content, onboarding,
-            integrity, load, approx, refresh, insights, model_selection, review_streams, search_streams]
+            integrity, load, approx, refresh, insights, merging, model_selection,
+            neighbours, suggestions, review_streams, search_streams]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -19,4 +19,4 @@ def test_failed_refresh_leaves_the_served_version(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         refresh.catalogue_refresh(spark, f"{tmp_path}/no-such-store", root)
     assert refresh.current_version(spark, root) == first
-    assert refresh.served_table(spark, root, "similar_games").count() >= 0
+    assert refresh.served_table(spark, root, "similar_games").count() > 0
