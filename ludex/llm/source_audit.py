@@ -147,8 +147,9 @@ class WordCounts:
             F.sum("count").alias("lang_count"), F.sum("docs").alias("docs")).where(
             F.col("docs") >= min_docs).drop("docs"), "source-vocabulary")
         slices = max(1, math.ceil(kept.count() / slice_words))
-        numbered = kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).withColumn(
-            "id", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term")))
+        # Written, its size is known, and a small vocabulary can go to the counts instead of meeting them in a shuffle.
+        numbered = saved(kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).withColumn(
+            "id", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term"))), "source-numbers")
         self.words = saved(counts.drop("docs").join(numbered, ["lang", "term"]), "source-vocabulary-words")
         self.slices = numbered.groupBy("lang", "slice").agg(F.count("*").alias("slice_words"))
         langs = kept.groupBy("lang").agg(F.count("*").alias("words"), F.sum("lang_count").alias("lang_total"))
