@@ -8,17 +8,21 @@ results are joined back to the store's string ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.indexing import dense_index
+from ludex.operators.links import LinkBlock, scan_links
 from ludex.operators.products import highest_products
 from ludex.operators.topk import top_k_per_group
 from ludex.plans import catalog, ratings as rt
-from ludex.session import new_run_dir
+from ludex.session import new_run_dir, reliable_checkpoint
 from ludex.sources.sinks import publish
 from ludex.sources.store import Store
 
@@ -275,42 +279,91 @@ def playtime_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Hybrid: collaborative and content scores blended per user.
 
-def content_scores(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sum over the user's rated games h of rating x similarity(h, g), for
-    games g the user has not rated."""
-    rated = ratings.select("user_id", F.col("game_id").alias("seed_id"), "rating")
-    scored = (rated.join(pairs, "seed_id")
-              .groupBy("user_id", "game_id").agg(F.sum(F.col("rating") * F.col("score")).alias("content")))
-    return scored.join(ratings.select("user_id", "game_id"), ["user_id", "game_id"], "left_anti")
+def numbered_links(pairs: DataFrame, more_games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Similarity pairs as links (item, other, weight), and the games' numbers (game_id, game).
 
-
-def _scale_per_user(df: DataFrame, col: str) -> DataFrame:
-    w = Window.partitionBy("user_id")
-    lo, hi = F.min(col).over(w), F.max(col).over(w)
-    return df.withColumn(col, F.when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
+    Numbers follow the order of ids; ``more_games`` (game_id) get numbers too.
+    """
+    games = dense_index(pairs.select("game_id").unionByName(more_games.select("game_id")), "game_id", "game")
+    links = (pairs.join(games, "game_id").withColumnRenamed("game", "other").drop("game_id")
+             .join(games, F.col("seed_id") == F.col("game_id"))
+             .select(F.col("game").alias("item"), "other", F.col("score").alias("weight")))
+    return links, games
+
+
+def _both_scores(block: LinkBlock, part: pa.Table) -> list[np.ndarray]:
+    """Content and collaborative scores of unrated games; NaN where a game has none."""
+    rated = block.held(part["items"])
+    scores = []
+    for items, values in (("items", "values"), ("factor_items", "factors")):
+        sums, linked = block.totals(part[items], part[values])
+        # The model's own scores have single precision.
+        sums = sums.astype(np.float32).astype(float) if items == "factor_items" else sums
+        scores.append(np.where(linked & ~rated, sums, np.nan))
+    return scores
+
+
+def _score_limits(block: LinkBlock, part: pa.Table) -> pa.Table:
+    columns = {"owner": part["owner"]}
+    for kind, scores in zip(("content", "model"), _both_scores(block, part), strict=True):
+        columns[f"{kind}_low"] = np.fmin.reduce(scores, axis=1, initial=np.inf)
+        columns[f"{kind}_high"] = np.fmax.reduce(scores, axis=1, initial=-np.inf)
+    return pa.table(columns)
+
+
+def _best_blends(k: int, alpha: float) -> Callable[[LinkBlock, pa.Table], pa.Table]:
+    def search(block: LinkBlock, part: pa.Table) -> pa.Table:
+        content, model = _both_scores(block, part)
+        blend = np.zeros(content.shape)
+        for kind, scores, share in (("model", model, alpha), ("content", content, 1 - alpha)):
+            low, high = (part[f"{kind}_{end}"].to_numpy()[:, None] for end in ("low", "high"))
+            varied = high > low
+            scaled = (scores - np.where(varied, low, 0.0)) / np.where(varied, high - np.where(varied, low, 0.0), 1.0)
+            blend += share * np.where(varied & ~np.isnan(scores), scaled, 0.0)
+        blend[np.isnan(content) & np.isnan(model)] = -np.inf
+        return block.best(part["owner"], blend, k)
+    return search
 
 
 def hybrid_recommendations(run: ModelRun, pairs: DataFrame, k: int = TOP_K,
                            alpha: float = 0.5) -> DataFrame:
     """Per rated user, the k unrated games with the best blend of the two scores.
 
-    Collaborative candidates are all unrated games with factors; content
-    candidates are the unrated games with a positive content score.  Each score is min-max scaled per user over its own candidates
-    (a constant set scales to 0), a game missing from one kind counts 0 there,
-    and blend = alpha x collaborative + (1 - alpha) x content.
+    A game's content score is the sum of rating x similarity over the user's
+    rated games.  Collaborative candidates are all unrated games with factors;
+    content candidates are the unrated games similar to any rated one.  Each
+    score is min-max scaled per user over its own candidates (a constant set
+    scales to 0), a game missing from one kind counts 0 there, and
+    blend = alpha x collaborative + (1 - alpha) x content.
+
+    Both scores are sums over links: each factor of the model counts as one
+    more item that links to every game.  The catalogue is scored in ranges,
+    first for every user's lowest and highest scores, then for the lists, so
+    that no user's scores of the whole catalogue are ever kept.
     """
-    collab = best_games(run.model, run.users, run.games, run.games.count(), run.ratings).select(
-        "user_id", "game_id", F.col("score").cast("double").alias("collab"))
-    content = content_scores(run.ratings, pairs)
-    both = (_scale_per_user(collab, "collab")
-            .join(_scale_per_user(content, "content"), ["user_id", "game_id"], "full")
-            .fillna(0.0, ["collab", "content"]))
-    blended = both.select("user_id", "game_id",
-                          (alpha * F.col("collab") + (1 - alpha) * F.col("content")).alias("blend"))
-    rated_users = run.ratings.select("user_id").distinct()
-    ranked = top_k_per_group(blended.join(rated_users, "user_id", "left_semi"), ["user_id"],
-                             [F.col("blend").desc(), F.col("game_id").asc()], k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "game_id", "blend")
+    links, games = numbered_links(pairs, run.games)
+    n_games = games.count()
+    factors = named_factors(run.model.itemFactors, run.games, "game_idx", "game_id", "game_id").join(games, "game_id")
+    links = reliable_checkpoint(links.unionByName(factors.select("game", F.posexplode("features")).select(
+        (F.col("pos") + n_games).alias("item"), F.col("game").alias("other"), F.col("col").cast("double").alias("weight"))))
+    rows = F.array_sort(F.collect_list(F.struct("game", "rating"))).alias("rows")
+    tastes = named_factors(run.model.userFactors, run.users, "user_idx", "user_id", "owner")
+    none = F.array().cast("array<double>")
+    users = reliable_checkpoint(
+        run.ratings.join(games, "game_id").groupBy(F.col("user_id").alias("owner")).agg(rows)
+        .join(tastes, "owner", "left").select(
+            "owner", F.col("rows.game").alias("items"), F.col("rows.rating").alias("values"),
+            F.coalesce(F.col("features").cast("array<double>"), none).alias("factors"))
+        .withColumn("factor_items", F.transform("factors", lambda _, i: i + n_games)))
+    ends = [f"{kind}_{end}" for kind in ("content", "model") for end in ("low", "high")]
+    limits = scan_links(users, links, n_games, _score_limits,
+                        "owner string, " + ", ".join(f"{c} double" for c in ends)).groupBy("owner").agg(
+        *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in ends])
+    found = scan_links(users.join(limits, "owner"), links, n_games, _best_blends(k, alpha),
+                       "owner string, item int, score double")
+    ranked = top_k_per_group(found, ["owner"], [F.col("score").desc(), F.col("item")], k)
+    return ranked.join(games, F.col("item") == F.col("game")).select(
+        F.col("owner").alias("user_id"), F.col("rank").cast("int"), "game_id", F.col("score").alias("blend"))
 
 
 def hybrid_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
