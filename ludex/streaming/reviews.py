@@ -13,7 +13,7 @@ from ludex.sources.conform import conform_reviews
 from ludex.sources.sinks import publish
 from ludex.sources.store import RAW_SCHEMAS, Store, table_path
 from ludex.streaming.runner import (batch_dir, compact_changes, current_changes, latest_batch,
-                                    read_batches, read_stream, run_until_caught_up)
+                                    read_batches, read_stream, run_until_caught_up, snapshot_dir)
 
 LATE_AFTER_DAYS = 30
 SECONDS_PER_HOUR = 3600
@@ -93,13 +93,6 @@ def trending_games(spark: SparkSession, source: str, out_dir: str, k: int = 5,
     return top.select("hour", F.col("rank").cast("int"), "game_id", "reviews")
 
 
-def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    found = latest_batch(spark, root)
-    if found is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(found)
-
-
 COUNTS_SCHEMA = T.StructType([
     T.StructField("game_id", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("on_time", T.LongType()), T.StructField("late", T.LongType()),
@@ -151,30 +144,38 @@ def ratings_refresh(spark: SparkSession, source: str, users: DataFrame, out_dir:
     """Keep the ratings equal to a full rebuild over the reviews seen so far.
 
     State per batch: the signal sums of the pairs it changed and the global
-    signal ranges, merged with what earlier batches published.  The ratings
-    are rewritten from them, since a new extreme value rescales every one.
+    signal ranges, merged with what earlier batches published.  A new extreme
+    value rescales every rating, so such a batch writes them all as a new
+    snapshot; any other batch writes only the ratings of its own pairs.
     """
-    keys, sums_root = ["user_id", "game_id"], f"{out_dir}/pair_sums"
+    keys, sums_root, ratings_root = ["user_id", "game_id"], f"{out_dir}/pair_sums", f"{out_dir}/ratings"
+    ratings_schema = "user_id string, game_id string, rating double, batch_id long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         signals = rt.review_signals(batch, users)
         new, ranges = _pair_sums(signals), _ranges(signals)
         schema = new.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
         earlier = current_changes(spark, sums_root, keys, schema, before=batch_id)
-        prev_ranges = latest_batch(spark, f"{out_dir}/ranges", before=batch_id)
-        if prev_ranges is not None:
+        published = latest_batch(spark, f"{out_dir}/ranges", before=batch_id)
+        known = None
+        if published is not None:
+            known = spark.read.parquet(published)
             new = _merge_sums(earlier.join(new.select(keys), keys, "left_semi"), new)
-            ranges = _merge_ranges(spark.read.parquet(prev_ranges), ranges)
+            ranges = _merge_ranges(known, ranges)
         changed = publish(new.withColumn("batch_id", F.lit(batch_id).cast("long")),
                           batch_dir(sums_root, batch_id)).drop("batch_id")
         ranges = publish(ranges, batch_dir(f"{out_dir}/ranges", batch_id))
-        sums = earlier.join(changed.select(keys), keys, "left_anti").unionByName(changed)
-        publish(ratings_from_sums(sums, ranges), batch_dir(f"{out_dir}/ratings", batch_id))
+        stale, place = changed, batch_dir(ratings_root, batch_id)
+        if known is None or known.first() != ranges.first():
+            stale = earlier.join(changed.select(keys), keys, "left_anti").unionByName(changed)
+            place = snapshot_dir(ratings_root, batch_id)
+        publish(ratings_from_sums(stale, ranges).withColumn("batch_id", F.lit(batch_id).cast("long")), place)
         compact_changes(spark, sums_root, keys, schema, compact_after)
+        compact_changes(spark, ratings_root, keys, ratings_schema, compact_after)
 
     run_until_caught_up(read_stream(spark, source, "reviews", files_per_batch), handle,
                         f"{out_dir}/_checkpoint")
-    return _latest(spark, f"{out_dir}/ratings", "user_id string, game_id string, rating double")
+    return current_changes(spark, ratings_root, keys, ratings_schema)
 
 
 def stream_ingest_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,13 +59,37 @@ def test_search_counts_match_sql(spark, sf001, feed, tmp_path):
 def test_ratings_refresh_equals_rebuild(spark, sf001, feed, tmp_path, compact_after):
     s = Store(spark, sf001)
     got = sr.ratings_refresh(spark, feed["reviews"], s.users, str(tmp_path), compact_after, files_per_batch=1)
-    assert len(runner.published_batches(spark, f"{tmp_path}/ratings")) == 3
+    assert len(runner.published_batches(spark, f"{tmp_path}/pair_sums")) == 3
     want = rt.build_ratings(s.reviews, s.users)
     joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
     assert joined.where(F.col("rating").isNull() | F.col("r2").isNull()).count() == 0
     assert joined.where(F.abs(F.col("rating") - F.col("r2")) > 1e-9).count() == 0
 
 
+def test_only_new_extremes_rewrite_all_ratings(spark, sf001, tmp_path):
+    s = Store(spark, sf001)
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+
+    def step(rows):
+        rows.write.mode("append").parquet(src)
+        got = sr.ratings_refresh(spark, src, s.users, out)
+        want = rt.build_ratings(spark.read.parquet(src), s.users)
+        joined = want.join(got.withColumnRenamed("rating", "r2"), ["user_id", "game_id"], "full")
+        assert joined.where(~F.coalesce(F.abs(F.col("rating") - F.col("r2")) <= 1e-9, F.lit(False))).count() == 0
+        return want.count()
+
+    step(s.reviews)
+    repeated = s.reviews.where("user_id IS NOT NULL AND game_id IS NOT NULL").limit(40).cache()
+    total = step(repeated)  # known values only
+    written = spark.read.parquet(runner.batch_dir(f"{out}/ratings", 1))
+    assert written.count() == repeated.select("user_id", "game_id").distinct().count() < total
+    assert runner._batch_ids(spark, f"{out}/ratings", "snapshot=") == [0]
+    # A made-up vote count beyond all others.
+    step(repeated.limit(1).withColumn("help_num", F.lit(1_000_000)))
+    assert runner._batch_ids(spark, f"{out}/ratings", "snapshot=") == [0, 2]
+    assert runner.published_batches(spark, f"{out}/ratings") == [1]
+
+
 def test_streams_resume_after_new_files(spark, sf001, tmp_path):
     s = Store(spark, sf001)
     reviews = s.reviews.withColumn("_half", F.xxhash64("user_id", "game_id", "logged_at") % 2 == 0)
