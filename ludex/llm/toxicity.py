@@ -156,6 +156,15 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
 
+def sample_labels(labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows with toxic 0 or 1; of a class with more than ``sample_rows``, about so many, by a hash of doc_id."""
+    known = labels.where(F.col("toxic").isin(0, 1))
+    share = F.lit(1.0)
+    for label, count in known.groupBy("toxic").count().collect():
+        share = F.when(F.col("toxic") == label, min(1.0, sample_rows / count)).otherwise(share)
+    return known.where(unit_hash(1, F.col("doc_id")) < share)
+
+
 def train_toxicity(examples: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = 20,
                    depth: int = 4) -> ToxicityModel | None:
     """Fit on rows of doc_id, text and toxic (0 or 1; others are left out).
@@ -163,13 +172,9 @@ def train_toxicity(examples: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds:
     About ``sample_rows`` documents of each class are used, if it has more.  Without examples of both
     classes there is no model.
     """
-    known = examples.where(F.col("toxic").isin(0, 1)).select(
-        "doc_id", F.col("toxic").cast("double").alias("label"), "text")
-    share = F.lit(1.0)
-    for label, count in known.groupBy("label").count().collect():
-        share = F.when(F.col("label") == label, min(1.0, sample_rows / count)).otherwise(share)
-    chosen = saved(known.where(unit_hash(1, F.col("doc_id")) < share).withColumn(
-        "fold", F.floor(unit_hash(2, F.col("doc_id")) * FOLDS).cast("int")), "toxicity-examples")
+    chosen = saved(sample_labels(examples, sample_rows).select(
+        "doc_id", F.col("toxic").cast("double").alias("label"), "text",
+        F.floor(unit_hash(2, F.col("doc_id")) * FOLDS).cast("int").alias("fold")), "toxicity-examples")
     if chosen.select("label").distinct().count() < 2:
         return None
     lexicons = learn_lexicons(chosen)
@@ -206,5 +211,8 @@ def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    # Chosen before they meet the texts: so few rows go to every task, and no text is shuffled.
+    chosen = F.broadcast(saved(sample_labels(labels), "toxicity-labels"))
+    scored = score_toxicity(docs, train_toxicity(saved(
+        docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
