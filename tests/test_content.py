@@ -110,3 +110,10 @@ def test_zero_padding_fills_short_lists(spark):
         got.setdefault(r.seed_id, []).append((r.rank, r.game_id, r.score))
     assert sorted(got["2"]) == [(1, "1", 1.0), (2, "3", 0.391105), (3, "4", 0.0)]
     assert sorted(got["4"]) == [(1, "1", 0.0), (2, "2", 0.0), (3, "3", 0.0)]
+
+
+def test_titles_are_not_joined_with_the_catalogue_by_term(spark, sf001):
+    m = content.ContentModel.from_store(spark, sf001)
+    rows, _ = content.similar_games_for_titles(m, m.games.select(F.col("app_name").alias("title")).limit(5))
+    assert rows.count() > 0
+    assert "term#" not in rows._jdf.queryExecution().executedPlan().toString()
