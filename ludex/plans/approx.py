@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.sources.store import Store
 from ludex.streaming.searches import search_term
 
-# HyperLogLog++ relative standard deviation: 1% keeps nearly every estimate
+# Relative standard deviation of the sketches: 1% keeps nearly every estimate
 # within 5% of the true count.
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
@@ -18,9 +20,16 @@ TOP_TERM_SHARE = 0.001
 
 
 def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct reviewers per game (HyperLogLog++ sketches merged per game)."""
+    """Estimated distinct reviewers per game (HyperLogLog sketches merged per game).
+
+    A sketch starts as a short list and only reaches its full 2^size bytes with the
+    reviewers of a popular game, so that tasks can hold very many games.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Hashed, as sketches skip empty strings.
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     return (reviews.where(F.col("game_id").isNotNull()).groupBy("game_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user, size)).alias("reviewers")))
 
 
 def approx_playtime_quantiles(play: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -17,6 +17,16 @@ def test_distinct_reviewers_within_bounds(spark, sf001):
     assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
 
 
+def test_games_with_few_reviewers_take_little_memory(spark):
+    reviews = spark.range(40_000).select(F.col("id").cast("string").alias("game_id"),
+                                         F.when(F.col("id") % 3 > 0, F.lit("")).alias("user_id"))
+    est = approx.approx_distinct_reviewers(reviews)
+    assert est.groupBy("reviewers").count().sort("reviewers").collect() == [(0, 13_334), (1, 26_666)]
+    # A fixed buffer for every game would be listed word by word.
+    assert len(est._jdf.queryExecution().executedPlan().toString()) < 10_000
+    assert "hll_sketch_agg" in est._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quantiles_are_values_of_the_right_rank(spark, sf001):
     play = Store(spark, sf001).play
     got = {r.game_id: r for r in approx.approx_playtime_quantiles(play).collect()}
