@@ -71,6 +71,14 @@ def test_comparison_matches_brute_force(spark, run, sf0001):
         assert row.precision == pytest.approx(hits / listed) and row.recall == pytest.approx(hits / held)
 
 
+def test_comparison_needs_no_table_of_pairs(spark, run, sf0001, monkeypatch):
+    games, model = Store(spark, sf0001).games, ContentModel.from_store(spark, sf0001)
+    want = _rows(ms.compare_recommenders(run, games, model.pairs()))
+    monkeypatch.setattr(ContentModel, "pairs", None)
+    assert _rows(ms.compare_recommenders(run, games, None, vectors=model.vectors())) == want
+    assert len(_rows(ms.compare_recommenders_job(spark, sf0001))) == 3
+
+
 def test_best_setting_is_refitted_and_saved(spark, run, tmp_path):
     tried = ms.tune_rating_model(run.ratings, str(tmp_path), ranks=(2, 4), reg_params=(0.01, 0.5)).collect()
     assert len(tried) == 4 and len({r.predicted_rows for r in tried}) == 1
