@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.components import connected_components
-from ludex.operators.pairs import pairs_sharing_key
+from ludex.operators.pairs import pairs_to_group
 from ludex.operators.topk import top_k_per_group
 from ludex.plans.ratings import BUILD_RATINGS_SQL, build_ratings_job
 from ludex.session import reliable_checkpoint
 from ludex.sources.store import Store
 
 TOP_K = 10
+#: Rows that one task groups or ranks, about.
+ROWS_PER_TASK = 1_000_000
 
 
 def bundle_members(bundles: DataFrame, bundle_game: DataFrame) -> DataFrame:
@@ -88,16 +90,17 @@ def also_played(play: DataFrame, k: int = TOP_K) -> DataFrame:
 
     Co-ownership counts come from a self-join of libraries on the user; users
     with very large libraries are split across tasks (see
-    ``pairs_sharing_key``), and each unordered pair is counted once and then
-    mirrored.
+    ``operators/pairs``), and each unordered pair is counted once and then
+    mirrored.  Counting and ranking get more tasks as pairs become more, not
+    larger ones.
     """
     libraries = play.select("user_id", "game_id").distinct()
-    pairs = pairs_sharing_key(libraries, "user_id", "game_id")
+    pairs, tasks = pairs_to_group(libraries, "user_id", "game_id", pairs_per_task=ROWS_PER_TASK)
     together = pairs.groupBy("game_id_a", "game_id_b").agg(F.count("*").alias("together"))
     both = F.explode(F.array(
         F.struct(F.col("game_id_a").alias("game_id"), F.col("game_id_b").alias("other_game_id")),
         F.struct(F.col("game_id_b").alias("game_id"), F.col("game_id_a").alias("other_game_id"))))
-    directed = together.select(both.alias("p"), "together").select("p.*", "together")
+    directed = together.select(both.alias("p"), "together").select("p.*", "together").repartition(tasks, "game_id")
     ranked = top_k_per_group(directed, ["game_id"],
                              [F.col("together").desc(), F.col("other_game_id").asc()], k)
     return ranked.select("game_id", F.col("rank").cast("int"), "other_game_id", "together")

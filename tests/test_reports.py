@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.plans import bundles, reports
 from tests.compare import assert_same
@@ -68,3 +69,12 @@ def test_co_ownership_with_a_hot_user_matches_brute_force(spark):
     for a, cands in want.items():
         top = sorted(cands)[:10]
         assert [(i + 1, b, -n) for i, (n, b) in enumerate(top)] == sorted(got[a])
+
+
+def test_ranking_also_played_games_gets_tasks_by_pairs(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 50)
+    play = spark.range(900).select(F.concat(F.lit("u"), (F.col("id") % 60).cast("string")).alias("user_id"),
+                                   (F.col("id") * 7 % 101).cast("string").alias("game_id"))
+    got = bundles.also_played(play)
+    assert got.rdd.getNumPartitions() >= 60 * 15 * 14 // 2 // 50
+    assert got.groupBy("game_id").count().where("count = 10").count() == 101
