@@ -74,13 +74,20 @@ def bundle_linked_groups(bundle_game: DataFrame) -> DataFrame:
 def recommend_bundles(ratings: DataFrame, bundles: DataFrame, bundle_game: DataFrame,
                       k: int = TOP_K) -> DataFrame:
     """Per user, the k bundles with the best mean rating over the bundle's games
-    (unrated games count as 0), ties by bundle_id."""
+    (unrated games count as 0), ties by bundle_id.
+
+    A popular game in many bundles gives its raters a row for each of them, so these
+    rows are counted first and dealt by user to as many tasks as they need.
+    """
     members = bundle_members(bundles, bundle_game)
-    sizes = members.groupBy("bundle_id").agg(F.count("*").alias("size"))
-    sums = (ratings.select("user_id", "game_id", "rating").join(members, "game_id")
-            .groupBy("user_id", "bundle_id").agg(F.sum("rating").alias("total")))
-    scored = sums.join(sizes, "bundle_id").select(
-        "user_id", "bundle_id", F.round(F.col("total") / F.col("size"), 6).alias("score"))
+    sized = members.join(members.groupBy("bundle_id").agg(F.count("*").alias("size")), "bundle_id")
+    held = members.groupBy("game_id").agg(F.count("*").alias("bundles"))
+    rows = (ratings.groupBy("game_id").agg(F.count("*").alias("raters")).join(held, "game_id")
+            .agg(F.sum(F.col("raters") * F.col("bundles"))).first()[0] or 0)
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    sums = (ratings.select("user_id", "game_id", "rating").join(sized, "game_id").drop("game_id")
+            .repartition(tasks, "user_id").groupBy("user_id", "bundle_id", "size").agg(F.sum("rating").alias("total")))
+    scored = sums.select("user_id", "bundle_id", F.round(F.col("total") / F.col("size"), 6).alias("score"))
     ranked = top_k_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("bundle_id").asc()], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "bundle_id", "score")
 

@@ -78,3 +78,15 @@ def test_ranking_also_played_games_gets_tasks_by_pairs(spark, monkeypatch):
     got = bundles.also_played(play)
     assert got.rdd.getNumPartitions() >= 60 * 15 * 14 // 2 // 50
     assert got.groupBy("game_id").count().where("count = 10").count() == 101
+
+
+def test_ranking_bundles_gets_tasks_by_joined_rows(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 50)
+    # One game is in every bundle and rated by everyone.
+    ratings = spark.range(100).select(F.col("id").cast("string").alias("user_id"), F.lit("g").alias("game_id"),
+                                      F.lit(3.0).alias("rating"))
+    members = spark.range(20).select(F.format_string("b%02d", "id").alias("bundle_id"), F.lit("g").alias("game_id"))
+    got = bundles.recommend_bundles(ratings, members.select("bundle_id"), members)
+    assert got.rdd.getNumPartitions() >= 100 * 20 // 50
+    assert {tuple(r) for r in got.select("rank", "bundle_id", "score").distinct().collect()} == {
+        (n + 1, f"b{n:02}", 3.0) for n in range(10)}
